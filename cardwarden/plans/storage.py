@@ -86,3 +86,18 @@ def new_attempt_id() -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared working folder for one job run."""
     return f"{work_root(spark)}/cardwarden-scratch/{purpose}-{new_attempt_id()}"
+
+
+def signature(spark: SparkSession, paths: list[str]) -> str:
+    """Sizes and modification times of ``paths``: changes when any input changes."""
+    parts = []
+    for p in paths:
+        fs = _fs(spark, p)
+        jp = _path(spark, p)
+        if not fs.exists(jp):
+            parts.append(f"{p}:missing")
+            continue
+        st = fs.getFileStatus(jp)
+        size = fs.getContentSummary(jp).getLength()
+        parts.append(f"{p}:{size}:{st.getModificationTime()}")
+    return "|".join(parts)

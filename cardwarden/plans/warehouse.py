@@ -156,6 +156,21 @@ class State:
             return initial_watermarks(self.spark)
         return self._read([self.runs[-1].path("watermarks", "")], WATERMARK_SCHEMA)
 
+    def watermark_history(self) -> DataFrame:
+        """Every committed run's watermark table, with its ``run_day``."""
+        return self._per_run([r.path("watermarks", "") for r in self.runs], WATERMARK_SCHEMA)
+
+    def report_history(self) -> DataFrame:
+        """Every committed run's report, with its ``run_day``."""
+        return self._per_run([r.path("report", "") for r in self.runs], REPORT_SCHEMA)
+
+    def _per_run(self, paths: list[str], schema) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema).withColumn(
+                "run_day", F.lit(None).cast("date"))
+        day = F.regexp_extract(F.col("_metadata.file_path"), r"run=(\d{4}-\d{2}-\d{2})", 1)
+        return self.spark.read.schema(schema).parquet(*paths).withColumn("run_day", F.to_date(day))
+
     def watermark_values(self) -> dict[str, dt.datetime | None]:
         """The five watermarks as driver-side values (five rows), for literal filters."""
         return {r["source"]: r["last_update_dttm"] for r in self.watermarks().collect()}

@@ -23,6 +23,7 @@ def configure(spark: SparkSession) -> SparkSession:
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cardwarden") -> SparkSession:
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for k, v in REQUIRED_CONF.items():
         builder = builder.config(k, v)
