@@ -33,6 +33,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
 
+def mkdirs(spark: SparkSession, path: str) -> None:
+    _fs(spark, path).mkdirs(_path(spark, path))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or a manifest) from the driver."""
     out = _fs(spark, path).create(_path(spark, path), True)
@@ -42,6 +46,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    out = _fs(spark, path).create(_path(spark, path), True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs = _fs(spark, path)
     stream = fs.open(_path(spark, path))
