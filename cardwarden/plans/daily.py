@@ -97,6 +97,7 @@ class DailyLoad:
         self.validate = validate
         self.allow_empty_snapshot = allow_empty_snapshot
         self.parallel_writes = parallel_writes
+        self.failed_days: dict[dt.date, str] = {}
 
     def _check_inputs(self, day: dt.date, prev: State) -> None:
         """One small aggregation over the three snapshots: key counts and repeats."""
@@ -195,8 +196,10 @@ class DailyLoad:
     def run_through(self, last_day: dt.date, report_ts: dt.datetime | None = None,
                     days: list[dt.date] | None = None) -> Warehouse:
         """Run every day up to ``last_day`` that has no committed run yet, in order,
-        resuming after the last committed day. Days whose file has no valid transaction
-        fail on their own and change nothing; later days still run."""
+        resuming after the last committed day. A day that fails on its own inputs (its
+        file has no valid transaction, or a snapshot would corrupt the history) commits
+        nothing and is reported in ``self.failed_days``; later days still run, and their
+        deltas pick up what the failed day would have loaded."""
         days = [d for d in (days or self.sources.run_days()) if d <= last_day]
         committed = self.warehouse.committed()
         pending = [d for d in days if d not in committed]
@@ -205,6 +208,6 @@ class DailyLoad:
             for d in [d for d in days if d >= first]:
                 try:
                     self.run(d, report_ts)
-                except EmptyBatchError:
-                    continue
+                except (EmptyBatchError, InvalidBatchError) as err:
+                    self.failed_days[d] = str(err)
         return self.warehouse

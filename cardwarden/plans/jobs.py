@@ -58,6 +58,7 @@ from cardwarden.plans import storage
 from cardwarden.plans.daily import (
     DailyLoad,
     EmptyBatchError,
+    InvalidBatchError,
     StopRequested,
     build_report,
     labelled_reference,
@@ -609,7 +610,7 @@ def daily_load_backfill(spark, tables_dir, report_ts=None) -> DataFrame:
     for d in ctx.days:
         try:
             loader.run(d, ts)
-        except EmptyBatchError:
+        except (EmptyBatchError, InvalidBatchError):
             continue
     state = wh.state_after(ctx.days[-1])
     facts = (state.facts(with_batch=True).groupBy(F.col("batch").alias("run_day"))
