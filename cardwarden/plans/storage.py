@@ -92,7 +92,7 @@ def work_root(spark: SparkSession) -> str:
 
 def new_attempt_id() -> str:
     """Unique and sortable by start time."""
-    return f"{dt.datetime.utcnow():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
