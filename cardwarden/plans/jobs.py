@@ -88,6 +88,8 @@ def _code_digest() -> str:
 
 
 _CODE = _code_digest()
+# Folder under the working folder that holds the shared warehouses.
+WAREHOUSE_FOLDER = "cardwarden-warehouse"
 _CONTEXTS: dict[tuple, Context] = {}
 
 
@@ -101,7 +103,7 @@ class Context:
         self.preset = preset
         paths = [f"{self.sources.root}/{name}.parquet" for name in SOURCE_SCHEMAS]
         sig = hashlib.sha1((storage.signature(spark, paths) + _CODE).encode()).hexdigest()[:16]
-        self.root = f"{storage.work_root(spark)}/cardwarden-warehouse/{preset}-{sig}"
+        self.root = f"{storage.work_root(spark)}/{WAREHOUSE_FOLDER}/{preset}-{sig}"
         self.warehouse = Warehouse(spark, self.root)
         self._days: list[dt.date] | None = None
         self._run_ts: dict[dt.date, dt.datetime] = {}

@@ -22,7 +22,7 @@ def spark():
 
     session = local_session(cores=4, shuffle_partitions=4, app="cardwarden-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cardwarden-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardwarden-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
