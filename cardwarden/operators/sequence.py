@@ -3,6 +3,14 @@
 The report compares each transaction with its neighbours on the same card. ``neighbors``
 adds ``lead``/``lag`` columns over one window; defaults are applied with ``coalesce``
 so they replace both a missing neighbour and a NULL value in it.
+
+A plain window puts all rows of one key into one task, and card activity is heavy-tailed
+(the reference report even puts every unknown card into one NULL group). So keys with
+more than ``rows_per_chunk`` rows are cut into consecutive time chunks. Each chunk is its
+own window partition, so a hot key spreads over many tasks. Only the first and last
+rows of each chunk, whose neighbours may sit in the next chunk, are recomputed, over a
+window of those edge rows alone (a few rows per chunk). The result equals the plain
+window's row for row.
 """
 
 from __future__ import annotations
@@ -32,17 +40,113 @@ class Neighbor:
     name: str
     source: str
     offset: int
-    default: Column
+    default: Column | None
 
 
-def neighbors(df: DataFrame, partition_by: list[str], order_by: list[Column],
-              outputs: list[Neighbor]) -> DataFrame:
-    w = Window.partitionBy(*partition_by).orderBy(*order_by)
+# Rows of one key above which its sequence is cut into time chunks.
+ROWS_PER_CHUNK = 2_000_000
+
+
+def _raw(outputs: list[Neighbor], w: Window) -> dict[str, Column]:
     cols = {}
     for n in outputs:
         fn = F.lead if n.offset > 0 else F.lag
-        cols[n.name] = F.coalesce(fn(n.source, abs(n.offset)).over(w), n.default)
-    return df.withColumns(cols)
+        cols[n.name] = fn(n.source, abs(n.offset)).over(w)
+    return cols
+
+
+def _with_defaults(df: DataFrame, outputs: list[Neighbor]) -> DataFrame:
+    return df.withColumns({n.name: F.coalesce(F.col(n.name), n.default)
+                           for n in outputs if n.default is not None})
+
+
+def hot_key_chunks(df: DataFrame, key: str, time_col: str, rows_per_chunk: int) -> DataFrame:
+    """Keys with more than ``rows_per_chunk`` rows, with the time span of one chunk: the
+    key's time range split so that a chunk holds about ``rows_per_chunk`` rows. One
+    partially aggregated pass; at most (rows / rows_per_chunk) keys come out, so the
+    result stays small and is joined to the rows by broadcast."""
+    secs = F.unix_seconds(F.col(time_col).cast("timestamp"))
+    stats = (df.groupBy(F.col(key).alias("_hot_key"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"), F.max(secs).alias("_t1"))
+             .where(F.col("_n") > rows_per_chunk))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) * rows_per_chunk
+                                        / F.col("_n")))
+    return stats.select("_hot_key", "_t0", width.alias("_width"))
+
+
+def hot_dimension_cards(facts: DataFrame, cards: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """Chunk spans for the report's dimension-card sequences, from the facts alone: hot
+    transaction cards mapped to their padded history keys, plus the NULL group of every
+    unknown card, chunked once the facts outnumber one chunk (sized as if it held every
+    transaction)."""
+    by_card = hot_key_chunks(facts, "card_num", "trans_date", rows_per_chunk)
+    dims = cards.select(F.col("card_num").alias("_dim")).distinct()
+    mapped = (dims.join(F.broadcast(by_card), F.rtrim("_dim") == F.col("_hot_key"))
+              .select(F.col("_dim").alias("_hot_key"), "_t0", "_width"))
+    secs = F.unix_seconds(F.col("trans_date").cast("timestamp"))
+    span = facts.agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"),
+                     F.max(secs).alias("_t1")).where(F.col("_n") > rows_per_chunk)
+    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) * rows_per_chunk
+                                        / F.col("_n")))
+    unknown = span.select(F.lit(None).cast("string").alias("_hot_key"), "_t0", width.alias("_width"))
+    return mapped.unionByName(unknown)
+
+
+def neighbors(df: DataFrame, partition_by: list[str], order_by: list[Column],
+              outputs: list[Neighbor], time_col: str | None = "trans_date",
+              rows_per_chunk: int | None = ROWS_PER_CHUNK, hot: DataFrame | None = None
+              ) -> DataFrame:
+    """Add each ``outputs`` column: the value ``offset`` rows away within the partition,
+    in ``order_by`` order, or its default. ``order_by`` must start with ``time_col``
+    ascending so that time chunks follow the sequence; pass ``rows_per_chunk=None`` for a
+    plain window.
+
+    ``hot`` (``_hot_key``, ``_t0``, ``_width``) gives the keys to chunk and their chunk
+    span. It only steers the balance, never the result, so callers may estimate it from
+    a cheaper table (the facts) instead of paying a pass over ``df``."""
+    if rows_per_chunk is None or time_col is None or len(partition_by) != 1:
+        w = Window.partitionBy(*partition_by).orderBy(*order_by)
+        return _with_defaults(df.withColumns(_raw(outputs, w)), outputs)
+    key = partition_by[0]
+    reach = max(abs(n.offset) for n in outputs)
+    if hot is None:
+        hot = hot_key_chunks(df, key, time_col, rows_per_chunk)
+    if not hot.take(1):
+        # no key outgrows a chunk: one plain window, nothing to stitch
+        w = Window.partitionBy(key).orderBy(*order_by)
+        return _with_defaults(df.withColumns(_raw(outputs, w)), outputs)
+    secs = F.unix_seconds(F.col(time_col).cast("timestamp"))
+    chunk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
+        F.coalesce(F.floor((secs - F.col("_t0")) / F.col("_width")), F.lit(-1)))
+    rows = (df.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+            .withColumn("_chunk", chunk.cast("long")))
+    # One combined expression, not (key, chunk): rows already hash-partitioned by the key
+    # alone (after a join on it) would otherwise count as clustered and keep a hot key in
+    # one task, and AQE could not split the skewed join partition either.
+    # It is a column of its own so that every window expression shares one spec.
+    rows = rows.withColumn("_part", F.struct(F.col(key).alias("k"), F.col("_chunk").alias("c")))
+    w = Window.partitionBy("_part").orderBy(*order_by)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cols = _raw(outputs, w)
+    cols["_pos"] = F.row_number().over(w)
+    cols["_len"] = F.count(F.lit(1)).over(whole)
+    windowed = rows.withColumns(cols)
+    edge = F.col("_width").isNotNull() & (
+        (F.col("_pos") <= reach) | (F.col("_pos") > F.col("_len") - reach))
+    helper = ["_hot_key", "_t0", "_width", "_chunk", "_part", "_pos", "_len"]
+    inner = windowed.where(~edge)
+    # Over the edge rows alone, a row's k-th neighbour across a chunk boundary is its k-th
+    # edge neighbour; values that stay inside the chunk keep their in-chunk result.
+    across = {f"_x_{name}": c for name, c in
+              _raw(outputs, Window.partitionBy(key).orderBy(*order_by)).items()}
+    edges = windowed.where(edge).withColumns(across)
+    pick = {}
+    for n in outputs:
+        k = abs(n.offset)
+        crosses = F.col("_pos") <= k if n.offset < 0 else F.col("_pos") > F.col("_len") - k
+        pick[n.name] = F.when(crosses, F.col(f"_x_{n.name}")).otherwise(F.col(n.name))
+    edges = edges.withColumns(pick).drop(*across)
+    return _with_defaults(inner.unionByName(edges).drop(*helper), outputs)
 
 
 def sequence_order(extra: list[str] = ()) -> list[Column]:
@@ -50,42 +154,54 @@ def sequence_order(extra: list[str] = ()) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in present]
 
 
-def next_in_sequence(enriched: DataFrame, partition: str = "card_num_dim") -> DataFrame:
+def next_in_sequence(enriched: DataFrame, partition: str = "card_num_dim",
+                     rows_per_chunk: int | None = ROWS_PER_CHUNK) -> DataFrame:
     """Next row's city ('no data' text when missing) and time (5999-12-31 when none)."""
     return neighbors(enriched, [partition], sequence_order(), [
         Neighbor("next_terminal_city", "terminal_city", 1, F.lit(NO_DATA)),
         Neighbor("next_trans_date", "trans_date", 1, ts_literal(NEXT_DATE_DEFAULT)),
-    ])
+    ], rows_per_chunk=rows_per_chunk)
 
 
-def previous_in_sequence(enriched: DataFrame, partition: str = "card_num") -> DataFrame:
+def previous_in_sequence(enriched: DataFrame, partition: str = "card_num",
+                         rows_per_chunk: int | None = ROWS_PER_CHUNK,
+                         hot: DataFrame | None = None) -> DataFrame:
     """Previous row's time (1900-01-01), amount (0) and result ('no data' text)."""
     return neighbors(enriched, [partition], sequence_order(), [
         Neighbor("prev_trans_date", "trans_date", -1, ts_literal(PREV_DATE_DEFAULT)),
         Neighbor("prev_amt", "amt", -1, F.lit(0).cast(MONEY)),
         Neighbor("prev_oper_result", "oper_result", -1, F.lit(NO_DATA)),
-    ])
+    ], rows_per_chunk=rows_per_chunk, hot=hot)
 
 
-def second_previous_in_sequence(with_previous: DataFrame,
-                                partition: str = "card_num_dim") -> DataFrame:
+def second_previous_in_sequence(with_previous: DataFrame, partition: str = "card_num_dim",
+                                rows_per_chunk: int | None = ROWS_PER_CHUNK) -> DataFrame:
     """The previous row's own previous-row values, with the same defaults."""
     extra = ["prev_trans_date", "prev_amt", "prev_oper_result"]
     return neighbors(with_previous, [partition], sequence_order(extra), [
         Neighbor("pre_existing_trans_date", "prev_trans_date", -1, ts_literal(PREV_DATE_DEFAULT)),
         Neighbor("pre_existing_amt", "prev_amt", -1, F.lit(0).cast(MONEY)),
         Neighbor("pre_existing_result", "prev_oper_result", -1, F.lit(NO_DATA)),
-    ])
+    ], rows_per_chunk=rows_per_chunk)
 
 
-def report_sequences(enriched: DataFrame) -> DataFrame:
+def report_sequences(enriched: DataFrame, rows_per_chunk: int | None = ROWS_PER_CHUNK,
+                     facts: DataFrame | None = None, cards: DataFrame | None = None
+                     ) -> DataFrame:
     """All sequence columns the report uses, computed before any row is dropped.
 
     The previous-row values follow the transaction's card number; the next-row and
     second-previous values follow the dimension's card number, so every unknown card
     falls into one NULL group. That grouping is part of the report's definition.
+
+    Given the ``facts`` and the ``cards`` history the enrichment came from, hot keys are
+    found from them rather than from the enriched rows.
     """
-    with_prev = previous_in_sequence(enriched, "card_num")
+    hot_tx = hot_dim = None
+    if rows_per_chunk is not None and facts is not None and cards is not None:
+        hot_tx = hot_key_chunks(facts, "card_num", "trans_date", rows_per_chunk)
+        hot_dim = hot_dimension_cards(facts, cards, rows_per_chunk)
+    with_prev = previous_in_sequence(enriched, "card_num", rows_per_chunk, hot_tx)
     # Next and second-previous share one window spec, hence one shuffle and one sort.
     extra = ["prev_trans_date", "prev_amt", "prev_oper_result"]
     return neighbors(with_prev, ["card_num_dim"], sequence_order(extra), [
@@ -94,27 +210,35 @@ def report_sequences(enriched: DataFrame) -> DataFrame:
         Neighbor("pre_existing_trans_date", "prev_trans_date", -1, ts_literal(PREV_DATE_DEFAULT)),
         Neighbor("pre_existing_amt", "prev_amt", -1, F.lit(0).cast(MONEY)),
         Neighbor("pre_existing_result", "prev_oper_result", -1, F.lit(NO_DATA)),
-    ])
+    ], rows_per_chunk=rows_per_chunk, hot=hot_dim)
 
 
 AS_OF_ORDER = ["trans_date", "trans_id", "amt", "oper_result", "terminal_city", "account_num",
                "client_id", "passport_num", "first_listed"]
 
 
-def card_sequences(as_of_rows: DataFrame) -> DataFrame:
+def card_sequences(as_of_rows: DataFrame, rows_per_chunk: int | None = ROWS_PER_CHUNK,
+                   facts: DataFrame | None = None) -> DataFrame:
     """Neighbour columns over the transaction's own card number, one window: the next
     row's city and time, and the two previous rows' time, amount and result. Missing
-    neighbours stay NULL so the rules can tell them apart."""
-    w = Window.partitionBy("card_num").orderBy(*[F.col(c).asc_nulls_first() for c in AS_OF_ORDER])
-    return as_of_rows.withColumns({
-        "next_terminal_city": F.lead("terminal_city").over(w),
-        "next_trans_date": F.lead("trans_date").over(w),
-        "prev_oper_result": F.lag("oper_result").over(w),
-        "prev_amt": F.lag("amt").over(w),
-        "prev_trans_date": F.lag("trans_date").over(w),
-        "prev2_oper_result": F.lag("oper_result", 2).over(w),
-        "prev2_amt": F.lag("amt", 2).over(w),
-        "prev2_trans_date": F.lag("trans_date", 2).over(w),
-        "_has_next": F.lead(F.lit(1)).over(w).isNotNull(),
-        "_has_prev2": F.lag(F.lit(1), 2).over(w).isNotNull(),
-    })
+    neighbours stay NULL so the rules can tell them apart. Given the ``facts``, hot cards
+    are found from them (one row per fact, as in the as-of rows)."""
+    hot = None
+    if rows_per_chunk is not None and facts is not None:
+        hot = hot_key_chunks(facts, "card_num", "trans_date", rows_per_chunk)
+    order = [F.col(c).asc_nulls_first() for c in AS_OF_ORDER]
+    out = neighbors(as_of_rows.withColumn("_one", F.lit(1)), ["card_num"], order, [
+        Neighbor("next_terminal_city", "terminal_city", 1, None),
+        Neighbor("next_trans_date", "trans_date", 1, None),
+        Neighbor("prev_oper_result", "oper_result", -1, None),
+        Neighbor("prev_amt", "amt", -1, None),
+        Neighbor("prev_trans_date", "trans_date", -1, None),
+        Neighbor("prev2_oper_result", "oper_result", -2, None),
+        Neighbor("prev2_amt", "amt", -2, None),
+        Neighbor("prev2_trans_date", "trans_date", -2, None),
+        Neighbor("_next_one", "_one", 1, None),
+        Neighbor("_prev2_one", "_one", -2, None),
+    ], rows_per_chunk=rows_per_chunk, hot=hot)
+    return (out.withColumns({"_has_next": F.col("_next_one").isNotNull(),
+                             "_has_prev2": F.col("_prev2_one").isNotNull()})
+            .drop("_one", "_next_one", "_prev2_one"))

@@ -58,15 +58,18 @@ def batch_run_ts(valid: DataFrame) -> dt.datetime | None:
 
 
 def labelled_reference(state: State, run_ts: dt.datetime) -> DataFrame:
-    enriched = enrich_transactions(state.facts(), state.dim(CARDS), state.dim(ACCOUNTS),
-                                   state.dim(CLIENTS), state.blacklist(), state.dim(TERMINALS))
-    return label_events(report_sequences(enriched), reference_rules(run_ts))
+    facts, cards = state.facts(), state.dim(CARDS)
+    enriched = enrich_transactions(facts, cards, state.dim(ACCOUNTS), state.dim(CLIENTS),
+                                   state.blacklist(), state.dim(TERMINALS))
+    sequenced = report_sequences(enriched, facts=facts, cards=cards)
+    return label_events(sequenced, reference_rules(run_ts))
 
 
 def labelled_corrected(state: State) -> DataFrame:
-    rows = enrich_as_of(state.facts(), state.dim(CARDS), state.dim(ACCOUNTS),
+    facts = state.facts()
+    rows = enrich_as_of(facts, state.dim(CARDS), state.dim(ACCOUNTS),
                         state.dim(CLIENTS), state.blacklist(), state.dim(TERMINALS))
-    return label_events(card_sequences(rows), corrected_rules())
+    return label_events(card_sequences(rows, facts=facts), corrected_rules())
 
 
 def build_report(state: State, run_ts: dt.datetime, report_ts: dt.datetime,

@@ -16,7 +16,7 @@ import datetime as dt
 import hashlib
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.expressions import full_name
@@ -48,7 +48,9 @@ from cardwarden.operators.rules import (
     rule_hits,
 )
 from cardwarden.operators.sequence import (
+    Neighbor,
     card_sequences,
+    neighbors,
     next_in_sequence,
     previous_in_sequence,
     report_sequences,
@@ -449,7 +451,8 @@ def second_previous_in_card_sequence(spark, tables_dir, day=None) -> DataFrame:
 
 def _sequenced(spark, tables_dir, day=None):
     df, ctx, d = _enriched(spark, tables_dir, day)
-    return report_sequences(df), ctx, d
+    s = ctx.state_after(d)
+    return report_sequences(df, facts=s.facts(), cards=s.dim(CARDS)), ctx, d
 
 
 def fraud_bad_passport(spark, tables_dir, day=None) -> DataFrame:
@@ -510,11 +513,10 @@ def city_hop_minimum(spark, tables_dir, day=None) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in
              ("trans_date", "trans_id", "amt", "oper_result", "oper_type", "terminal",
               "terminal_city", "terminal_type", "terminal_address")]
-    w = Window.partitionBy("card_num").orderBy(*order)
-    j = j.withColumns({
-        "next_city": F.coalesce(F.lead("terminal_city").over(w), F.lit(NO_DATA)),
-        "next_date": F.lead("trans_date").over(w),
-    })
+    j = neighbors(j, ["card_num"], order, [
+        Neighbor("next_city", "terminal_city", 1, F.lit(NO_DATA)),
+        Neighbor("next_date", "trans_date", 1, None),
+    ])
     hit = (F.col("terminal_city").isNotNull() & (F.col("terminal_city") != F.col("next_city"))
            & ((F.col("next_date") - F.col("trans_date")) < F.expr("INTERVAL '1' HOUR")))
     return j.where(hit).select("trans_id", "trans_date", "card_num", "terminal_city",
@@ -544,12 +546,18 @@ def fraud_invalid_contract_corrected(spark, tables_dir, day=None) -> DataFrame:
     return rule_hits(_as_of_rows(spark, tables_dir, day), invalid_contract_as_of())
 
 
+def _as_of_sequences(spark, tables_dir, day=None) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, corrected=True)
+    facts = ctx.state_after(ctx.day(day)).facts()
+    return card_sequences(_as_of_rows(spark, tables_dir, day), facts=facts)
+
+
 def fraud_city_hop_corrected(spark, tables_dir, day=None) -> DataFrame:
-    return rule_hits(card_sequences(_as_of_rows(spark, tables_dir, day)), city_hop_as_of())
+    return rule_hits(_as_of_sequences(spark, tables_dir, day), city_hop_as_of())
 
 
 def fraud_amount_guessing_corrected(spark, tables_dir, day=None) -> DataFrame:
-    return rule_hits(card_sequences(_as_of_rows(spark, tables_dir, day)), amount_guessing_as_of())
+    return rule_hits(_as_of_sequences(spark, tables_dir, day), amount_guessing_as_of())
 
 
 def fraud_report_corrected(spark, tables_dir, day=None, report_ts=None) -> DataFrame:
