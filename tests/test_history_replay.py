@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections import Counter
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,7 +73,7 @@ def replay(tables, preset):
     terminals = {}
     for r in load(tables, "terminal_drops"):
         terminals.setdefault(file_day(r["file_name"]), []).append(r)
-    run_ts, days = {}, set()
+    run_ts, days, valid_by_day = {}, set(), {}
     for r in load(tables, "transaction_drops"):
         d = file_day(r["file_name"])
         if d is None:
@@ -81,6 +82,12 @@ def replay(tables, preset):
         if is_valid(r):
             t = trans_time(r["transaction_date"])
             run_ts[d] = min(run_ts.get(d, t), t)
+            valid_by_day.setdefault(d, []).append(r)
+    listed_by_day = {}
+    for r in load(tables, "blacklist_drops"):
+        listed_by_day.setdefault(file_day(r["file_name"]), []).append(r)
+    facts, blacklist = [], []
+    listed_mark = dt.date(1900, 1, 1)
 
     hist = {name: [] for name in ("cards", "accounts", "clients", "terminals")}
     marks = {name: dt.datetime(1900, 1, 1) for name in specs}
@@ -115,7 +122,21 @@ def replay(tables, preset):
             hist["terminals"] = terminal_day_reference(hist["terminals"], term_rows, ts)
         else:
             hist["terminals"] = terminal_day_corrected(hist["terminals"], term_rows, ts)
-    return hist
+        facts += [fact_row(r) for r in valid_by_day[d]]
+        new = [r for r in listed_by_day.get(d, [])
+               if r["entry_date"] is not None and r["entry_date"] > listed_mark]
+        blacklist += [{"passport_num": r["passport"], "entry_dt": r["entry_date"]} for r in new]
+        if new:
+            listed_mark = max(r["entry_date"] for r in new)
+    return hist, facts, blacklist
+
+
+def fact_row(r):
+    amount = r["amount"]
+    amt = None if amount is None else Decimal(amount.replace(",", ".")).quantize(Decimal("0.01"))
+    return {"trans_id": r["trans_id"], "trans_date": trans_time(r["transaction_date"]),
+            "card_num": r["card_num"], "oper_type": r["oper_type"], "amt": amt,
+            "oper_result": r["oper_result"], "terminal": r["terminal"]}
 
 
 def source_day(hist, snap, spec, mark, ts, preset):
@@ -207,7 +228,7 @@ def test_histories_match_the_replay(spark, data_root, folder, preset):
     tables = data_root / folder
     if not tables.exists():
         pytest.skip(f"no {folder} tables")
-    expected = replay(str(tables), preset)
+    expected, _, _ = replay(str(tables), preset)
     ctx = jobs.Context.of(spark, str(tables), preset)
     state = ctx.state_after(ctx.days[-1]) if ctx.loaded(ctx.days[-1]) else None
     for name, spec in SPECS.items():
