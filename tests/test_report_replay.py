@@ -131,3 +131,116 @@ def test_corrected_report_matches_the_replay(spark, data_root, folder):
     if folder == "sf0.001":
         assert sum(want.values()) > 0
     assert got == want
+
+
+NO_DATA_TEXT = "нет данных"  # the report's placeholder for a missing neighbour value
+ORDER = ["trans_date", "trans_id", "card_from", "account_from", "client_from", "entry_dt",
+         "terminal_from", "amt", "oper_result", "card_num", "card_num_dim", "account_num",
+         "valid_to", "client_id", "last_name", "first_name", "patronymic", "passport_num",
+         "passport_valid_to", "phone", "blacklisted", "terminal_city"]
+
+
+def reference_enriched(hist, facts, blacklist):
+    """Every transaction joined to every matching version and entry, NULLs where none."""
+    cards = by_key(hist["cards"], "card_num", trim=True)
+    accounts = by_key(hist["accounts"], "account_num")
+    clients = by_key(hist["clients"], "client_id")
+    terminals = by_key(hist["terminals"], "terminal_id")
+    listed = by_key(blacklist, "passport_num")
+    rows = []
+    for f in facts:
+        for c in cards.get(f["card_num"], [None]):
+            acc_key = c["account_num"] if c else None
+            for a in accounts.get(acc_key, [None]) if acc_key is not None else [None]:
+                cl_key = a["client"] if a else None
+                for cl in clients.get(cl_key, [None]) if cl_key is not None else [None]:
+                    p = cl["passport_num"] if cl else None
+                    for b in listed.get(p, [None]) if p is not None else [None]:
+                        t_key = f["terminal"]
+                        for t in terminals.get(t_key, [None]) if t_key is not None else [None]:
+                            rows.append({
+                                "trans_id": f["trans_id"], "trans_date": f["trans_date"],
+                                "card_num": f["card_num"], "amt": f["amt"],
+                                "oper_result": f["oper_result"],
+                                "card_num_dim": c["card_num"] if c else None,
+                                "card_from": c["effective_from"] if c else None,
+                                "account_num": a["account_num"] if a else None,
+                                "valid_to": a["valid_to"] if a else None,
+                                "account_from": a["effective_from"] if a else None,
+                                **{k: (cl[k] if cl else None) for k in
+                                   ("client_id", "last_name", "first_name", "patronymic",
+                                    "passport_num", "passport_valid_to", "phone")},
+                                "client_from": cl["effective_from"] if cl else None,
+                                "blacklisted": b["passport_num"] if b else None,
+                                "entry_dt": b["entry_dt"] if b else None,
+                                "terminal_city": t["terminal_city"] if t else None,
+                                "terminal_from": t["effective_from"] if t else None,
+                            })
+    return rows
+
+
+def reference_report(hist, facts, blacklist, run_ts):
+    rows = reference_enriched(hist, facts, blacklist)
+    by_card = {}
+    for r in rows:
+        by_card.setdefault(r["card_num"], []).append(r)
+    for seq in by_card.values():
+        seq.sort(key=lambda r: _nulls_first([r[c] for c in ORDER]))
+        for i, r in enumerate(seq):
+            p = seq[i - 1] if i else None
+            r["prev_trans_date"] = p["trans_date"] if p else dt.datetime(1900, 1, 1)
+            r["prev_amt"] = p["amt"] if p and p["amt"] is not None else 0
+            r["prev_oper_result"] = p["oper_result"] if p and p["oper_result"] is not None \
+                else NO_DATA_TEXT
+    by_dim = {}
+    for r in rows:
+        by_dim.setdefault(r["card_num_dim"], []).append(r)
+    extra = ["prev_trans_date", "prev_amt", "prev_oper_result"]
+    report = []
+    for seq in by_dim.values():
+        seq.sort(key=lambda r: _nulls_first([r[c] for c in ORDER + extra]))
+        for i, r in enumerate(seq):
+            n = seq[i + 1] if i + 1 < len(seq) else None
+            p = seq[i - 1] if i else None
+            next_city = n["terminal_city"] if n and n["terminal_city"] is not None else NO_DATA_TEXT
+            next_date = n["trans_date"] if n else dt.datetime(5999, 12, 31)
+            pre_date = p["prev_trans_date"] if p else dt.datetime(1900, 1, 1)
+            pre_amt = p["prev_amt"] if p else 0
+            pre_result = p["prev_oper_result"] if p else NO_DATA_TEXT
+            label = None
+            expiry = r["passport_valid_to"]
+            if r["blacklisted"] is not None or (
+                    expiry is not None and dt.datetime.combine(expiry, dt.time()) < run_ts):
+                label = LABEL_BAD_PASSPORT
+            elif r["valid_to"] is not None and dt.datetime.combine(r["valid_to"], dt.time()) < run_ts:
+                label = LABEL_INVALID_CONTRACT
+            elif (r["terminal_city"] is not None and r["terminal_city"] != next_city
+                  and next_date - r["trans_date"] < dt.timedelta(hours=1)):
+                label = LABEL_CITY_HOP
+            elif (r["oper_result"] == "SUCCESS" and r["prev_oper_result"] == "REJECT"
+                  and pre_result == "REJECT" and r["amt"] is not None
+                  and r["amt"] < r["prev_amt"] < pre_amt
+                  and r["trans_date"] - pre_date < dt.timedelta(minutes=20)):
+                label = LABEL_AMOUNT_GUESSING
+            if label is None:
+                continue
+            fio = " ".join(x or "" for x in (r["last_name"], r["first_name"], r["patronymic"]))
+            report.append((r["trans_date"], r["passport_num"], fio, r["phone"], label, REPORT_TS))
+    return report
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reference_report_matches_the_replay(spark, data_root, folder):
+    tables = data_root / folder
+    if not tables.exists():
+        pytest.skip(f"no {folder} tables")
+    hist, facts, blacklist = replay(str(tables), "reference")
+    ctx = jobs.Context.of(spark, str(tables))
+    run_ts = ctx.run_ts(ctx.days[-1])
+    want = Counter(tuple(text(v) for v in row)
+                   for row in reference_report(hist, facts, blacklist, run_ts))
+    got_df = jobs.fraud_report(spark, str(tables), report_ts=REPORT_TS)
+    got = Counter(tuple(r) for r in
+                  got_df.select([F.col(c).cast("string") for c in REPORT_COLUMNS]).collect())
+    assert sum(want.values()) > 0
+    assert got == want
