@@ -36,7 +36,14 @@ from cardwarden.operators.rules import (
 )
 from cardwarden.operators.sequence import card_sequences, report_sequences
 from cardwarden.plans.warehouse import Run, State, Warehouse
-from cardwarden.schemas import ACCOUNTS, CARDS, CLIENTS, SOURCE_DIMENSIONS, TERMINALS
+from cardwarden.schemas import (
+    ACCOUNTS,
+    CARDS,
+    CLIENTS,
+    SOURCE_DIMENSIONS,
+    TERMINALS,
+    WATERMARK_SCHEMA,
+)
 from cardwarden.sources.tables import BankSources
 
 
@@ -90,7 +97,7 @@ class DailyLoad:
 
     def __init__(self, spark: SparkSession, sources: BankSources, warehouse: Warehouse,
                  preset: str = H.REFERENCE, validate: bool = True,
-                 allow_empty_snapshot: bool = False, parallel_writes: int = 4):
+                 allow_empty_snapshot: bool = False, parallel_writes: int = 8):
         if preset not in H.PRESETS:
             raise ValueError(f"unknown preset {preset!r}")
         self.spark = spark
@@ -130,12 +137,23 @@ class DailyLoad:
         run = self.warehouse.begin(day)
         tagged = tag_transaction_rows(self.sources.transactions(day))
         valid = valid_transactions(tagged)
-        run_ts = batch_run_ts(valid)
-        if run_ts is None:
-            raise EmptyBatchError(f"no valid transaction in the file of {day}")
-        if self.validate:
-            self._check_inputs(day, prev)
-        wm = prev.watermark_values()
+        term_rows = self.sources.terminals(day)
+        # The run time and the input checks are independent small jobs: run them side by side.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            pending_ts = pool.submit(batch_run_ts, valid)
+            checked = pool.submit(self._check_inputs, day, prev) if self.validate else None
+            conflicts = (pool.submit(lambda: H.snapshot_conflicts(term_rows, TERMINALS)
+                                     .limit(1).count())
+                         if self.preset == H.CORRECTED else None)
+            wm = prev.watermark_values()
+            run_ts = pending_ts.result()
+            if run_ts is None:
+                raise EmptyBatchError(f"no valid transaction in the file of {day}")
+            if checked is not None:
+                checked.result()
+            if conflicts is not None and conflicts.result():
+                raise InvalidBatchError(
+                    f"the terminal file of {day} lists a terminal twice, differently")
 
         writes: list[tuple[str, DataFrame, str]] = []
         deltas = {}
@@ -146,9 +164,6 @@ class DailyLoad:
             hist = prev.dim(spec) if not prev.empty else H.empty_history(self.spark, spec)
             new = H.apply_source_day(hist, snap, delta, spec, run_ts, self.preset)
             writes.append((f"dims/{spec.name}", new, run.path("dims", spec.name)))
-        term_rows = self.sources.terminals(day)
-        if self.preset == H.CORRECTED and H.snapshot_conflicts(term_rows, TERMINALS).limit(1).count():
-            raise InvalidBatchError(f"the terminal file of {day} lists a terminal twice, differently")
         term_hist = prev.dim(TERMINALS) if not prev.empty else H.empty_history(self.spark, TERMINALS)
         writes.append(("dims/terminals",
                        H.apply_terminal_snapshot(term_hist, term_rows, TERMINALS, run_ts, self.preset),
@@ -174,11 +189,15 @@ class DailyLoad:
 
         state = State(self.spark, prev.runs, pending=run)
         report = build_report(state, run_ts, report_ts, self.preset)
-        report.write.parquet(run.path("report", ""))
-        record("report")
-
         staged = source_watermark_values(deltas, new_blacklist, valid)
-        watermark_advance(prev.watermarks(), staged).coalesce(1) \
+        # The five new watermark values are computed while the report is written; the
+        # watermark table itself is written last, from those values, and commits the run.
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            marks = pool.submit(lambda: watermark_advance(prev.watermarks(), staged).collect())
+            report.write.parquet(run.path("report", ""))
+            record("report")
+            rows = marks.result()
+        self.spark.createDataFrame(rows, WATERMARK_SCHEMA).coalesce(1) \
             .write.parquet(run.path("watermarks", ""))
         record("watermarks")
         return run
