@@ -6,7 +6,7 @@ Every function is a pure DataFrame transformation over a history with the column
 (``apply_source_day``). Terminals arrive as full snapshots and use
 ``apply_terminal_snapshot``.
 
-Two presets exist. ``reference`` reproduces the established behaviour of the warehouse,
+Two presets exist. ``legacy`` reproduces the established behaviour of the warehouse,
 including its quirks: a deletion closes *every* row of the key (the new tombstone too),
 and a changed or returning terminal is never recorded. ``corrected`` closes only the
 current version, keeps tombstones open and versions terminal changes.
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from cardwarden.functions.expressions import change_time, shift_days, ts_literal
 from cardwarden.schemas import OPEN_END, DimensionSpec
 
-REFERENCE = "reference"
+LEGACY = "legacy"
 CORRECTED = "corrected"
-PRESETS = (REFERENCE, CORRECTED)
+PRESETS = (LEGACY, CORRECTED)
 
 
 def _open() -> Column:
@@ -134,7 +134,7 @@ def close_deleted(hist: DataFrame, keys: DataFrame, spec: DimensionSpec, run_ts:
 
 def apply_source_day(hist: DataFrame, snapshot: DataFrame, delta: DataFrame,
                      spec: DimensionSpec, run_ts: dt.datetime,
-                     preset: str = REFERENCE) -> DataFrame:
+                     preset: str = LEGACY) -> DataFrame:
     """One day's history update for a watermark-tracked source (cards, accounts, clients).
 
     ``snapshot`` is the day's full source snapshot (for deletion detection) and ``delta``
@@ -145,7 +145,7 @@ def apply_source_day(hist: DataFrame, snapshot: DataFrame, delta: DataFrame,
     gone = vanished_current_rows(closed, snapshot_keys(snapshot, spec), spec)
     keys = gone.select(spec.key).distinct()
     stones = tombstones(gone, run_ts)
-    if preset == REFERENCE:
+    if preset == LEGACY:
         return close_deleted(closed.unionByName(versions).unionByName(stones), keys, spec, run_ts)
     return close_deleted(closed, keys, spec, run_ts, current_only=True) \
         .unionByName(versions).unionByName(stones)
@@ -174,7 +174,7 @@ def add_snapshot_new_keys(hist: DataFrame, rows: DataFrame, spec: DimensionSpec,
 
 
 def apply_terminal_snapshot(hist: DataFrame, rows: DataFrame, spec: DimensionSpec,
-                            run_ts: dt.datetime, preset: str = REFERENCE) -> DataFrame:
+                            run_ts: dt.datetime, preset: str = LEGACY) -> DataFrame:
     """One day's history update from a full snapshot file (terminals)."""
     if preset == CORRECTED:
         return _apply_snapshot_corrected(hist, rows, spec, run_ts)

@@ -1,7 +1,7 @@
 """The four fraud rules, first-match labelling and the report projection.
 
 Rules are tried in priority order and the first that holds labels the row:
-bad passport, invalid contract, city hop, amount guessing. ``reference`` rules read the
+bad passport, invalid contract, city hop, amount guessing. ``legacy`` rules read the
 report's sequence columns and judge document expiry against the run's timestamp;
 ``corrected`` rules read as-of enrichment and judge each transaction on its own date.
 """
@@ -86,7 +86,7 @@ def amount_guessing_as_of(span: str = GUESSING_SPAN) -> Column:
             & less_apart_than("prev2_trans_date", "trans_date", span))
 
 
-def reference_rules(run_ts: dt.datetime) -> list[tuple[str, Column]]:
+def legacy_rules(run_ts: dt.datetime) -> list[tuple[str, Column]]:
     return [
         (LABEL_BAD_PASSPORT, bad_passport(run_ts)),
         (LABEL_INVALID_CONTRACT, invalid_contract(run_ts)),

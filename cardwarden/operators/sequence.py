@@ -5,7 +5,7 @@ adds ``lead``/``lag`` columns over one window; defaults are applied with ``coale
 so they replace both a missing neighbour and a NULL value in it.
 
 A plain window puts all rows of one key into one task, and card activity is heavy-tailed
-(the reference report even puts every unknown card into one NULL group). So keys with
+(the legacy report even puts every unknown card into one NULL group). So keys with
 more than ``rows_per_chunk`` rows are cut into consecutive time chunks. Each chunk is its
 own window partition, so a hot key spreads over many tasks. Only the first and last
 rows of each chunk, whose neighbours may sit in the next chunk, are recomputed, over a

@@ -31,7 +31,7 @@ from cardwarden.operators.incremental import (
 from cardwarden.operators.rules import (
     corrected_rules,
     label_events,
-    reference_rules,
+    legacy_rules,
     report_rows,
 )
 from cardwarden.operators.sequence import card_sequences, report_sequences
@@ -64,12 +64,12 @@ def batch_run_ts(valid: DataFrame) -> dt.datetime | None:
     return valid.agg(F.min("trans_date")).first()[0]
 
 
-def labelled_reference(state: State, run_ts: dt.datetime) -> DataFrame:
+def labelled_legacy(state: State, run_ts: dt.datetime) -> DataFrame:
     facts, cards = state.facts(), state.dim(CARDS)
     enriched = enrich_transactions(facts, cards, state.dim(ACCOUNTS), state.dim(CLIENTS),
                                    state.blacklist(), state.dim(TERMINALS))
     sequenced = report_sequences(enriched, facts=facts, cards=cards)
-    return label_events(sequenced, reference_rules(run_ts))
+    return label_events(sequenced, legacy_rules(run_ts))
 
 
 def labelled_corrected(state: State) -> DataFrame:
@@ -80,9 +80,9 @@ def labelled_corrected(state: State) -> DataFrame:
 
 
 def build_report(state: State, run_ts: dt.datetime, report_ts: dt.datetime,
-                 preset: str = H.REFERENCE) -> DataFrame:
+                 preset: str = H.LEGACY) -> DataFrame:
     """The fraud report over every stored transaction of ``state``."""
-    labelled = labelled_reference(state, run_ts) if preset == H.REFERENCE \
+    labelled = labelled_legacy(state, run_ts) if preset == H.LEGACY \
         else labelled_corrected(state)
     return report_rows(labelled, report_ts)
 
@@ -96,7 +96,7 @@ class DailyLoad:
     """
 
     def __init__(self, spark: SparkSession, sources: BankSources, warehouse: Warehouse,
-                 preset: str = H.REFERENCE, validate: bool = True,
+                 preset: str = H.LEGACY, validate: bool = True,
                  allow_empty_snapshot: bool = False, parallel_writes: int = 8):
         if preset not in H.PRESETS:
             raise ValueError(f"unknown preset {preset!r}")

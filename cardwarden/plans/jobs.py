@@ -63,7 +63,7 @@ from cardwarden.plans.daily import (
     InvalidBatchError,
     StopRequested,
     build_report,
-    labelled_reference,
+    labelled_legacy,
 )
 from cardwarden.plans.warehouse import State, Warehouse
 from cardwarden.schemas import (
@@ -111,7 +111,7 @@ class Context:
         self._run_ts: dict[dt.date, dt.datetime] = {}
 
     @classmethod
-    def of(cls, spark: SparkSession, tables_dir: str, preset: str = H.REFERENCE) -> Context:
+    def of(cls, spark: SparkSession, tables_dir: str, preset: str = H.LEGACY) -> Context:
         key = (id(spark), tables_dir, preset)
         if key not in _CONTEXTS:
             _CONTEXTS[key] = cls(spark, tables_dir, preset)
@@ -158,7 +158,7 @@ def default_report_ts(day: dt.date) -> dt.datetime:
 
 
 def _ctx(spark, tables_dir, corrected: bool = False) -> Context:
-    return Context.of(spark, tables_dir, H.CORRECTED if corrected else H.REFERENCE)
+    return Context.of(spark, tables_dir, H.CORRECTED if corrected else H.LEGACY)
 
 
 # ---------------------------------------------------------------- extraction and facts
@@ -367,7 +367,7 @@ def scd2_tombstones(spark, tables_dir, day=None) -> DataFrame:
 def scd2_close_deleted(spark, tables_dir, day=None) -> DataFrame:
     """The full day step: every row of a vanished client closed at run time minus a day."""
     c = _ClientDay(spark, tables_dir, day)
-    return H.apply_source_day(c.hist, c.snapshot, c.delta, CLIENTS, c.run_ts, H.REFERENCE)
+    return H.apply_source_day(c.hist, c.snapshot, c.delta, CLIENTS, c.run_ts, H.LEGACY)
 
 
 def _terminal_day(spark, tables_dir, day):
@@ -483,7 +483,7 @@ def transaction_event_labels(spark, tables_dir, day=None) -> DataFrame:
     """Every enriched row with the label of its first matching rule, or NULL."""
     ctx = _ctx(spark, tables_dir)
     d = ctx.day(day)
-    labelled = labelled_reference(ctx.state_after(d), ctx.run_ts(d))
+    labelled = labelled_legacy(ctx.state_after(d), ctx.run_ts(d))
     return labelled.select("trans_id", "trans_date", "card_num", "event_type")
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result has a closed form over the input tables.
+"""SQL restating the jobs whose result has a closed form over the input tables.
 
 Each ``<job>.sql`` restates what the job of that name in ``cardwarden.plans.jobs`` returns
 with its default parameters (the last run day), written for DuckDB over the six input

@@ -53,8 +53,8 @@ def run_three_days(spark, preset):
     return spark.createDataFrame(hist.collect(), CLIENTS.history_schema), day3
 
 
-def test_deletion_closes_every_row_under_reference(spark):
-    hist, _ = run_three_days(spark, H.REFERENCE)
+def test_deletion_closes_every_row_under_legacy(spark):
+    hist, _ = run_three_days(spark, H.LEGACY)
     end = T(2024, 1, 20)
     assert versions(hist) == [(T(2023, 12, 1), end, 0), (T(2024, 1, 15), end, 0),
                               (T(2024, 1, 21), end, 1)]
@@ -104,8 +104,8 @@ def test_terminal_changes_under_both_presets(spark):
     day2 = terminal_rows(spark, [("P1", "POS", "B", "x"), ("P2", "POS", "A", "y")])
     run1, run2 = T(2024, 3, 1, 0, 5), T(2024, 3, 2, 0, 7)
 
-    ref = H.apply_terminal_snapshot(start, day1, TERMINALS, run1, H.REFERENCE)
-    ref = H.apply_terminal_snapshot(ref, day2, TERMINALS, run2, H.REFERENCE)
+    ref = H.apply_terminal_snapshot(start, day1, TERMINALS, run1, H.LEGACY)
+    ref = H.apply_terminal_snapshot(ref, day2, TERMINALS, run2, H.LEGACY)
     rows = sorted((r["terminal_id"], r["terminal_city"], r["effective_from"]) for r in ref.collect())
     # new keys start a day late; a changed terminal adds nothing
     assert rows == [("P1", "A", T(2024, 3, 2, 0, 5)), ("P2", "A", T(2024, 3, 2, 0, 5))]

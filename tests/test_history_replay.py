@@ -118,8 +118,8 @@ def replay(tables, preset):
             delta = [r for r in snaps[name] if change(r) > marks[name]]
             if delta:
                 marks[name] = max(change(r) for r in delta)
-        if preset == "reference":
-            hist["terminals"] = terminal_day_reference(hist["terminals"], term_rows, ts)
+        if preset == "legacy":
+            hist["terminals"] = terminal_day_legacy(hist["terminals"], term_rows, ts)
         else:
             hist["terminals"] = terminal_day_corrected(hist["terminals"], term_rows, ts)
         facts += [fact_row(r) for r in valid_by_day[d]]
@@ -158,7 +158,7 @@ def source_day(hist, snap, spec, mark, ts, preset):
     gone = [h for h in hist if h["effective_to"] == OPEN and h["deleted_flg"] == 0
             and h[key] not in present]
     stones = [dict(h, effective_from=ts, effective_to=OPEN, deleted_flg=1) for h in gone]
-    if preset == "reference":
+    if preset == "legacy":
         hist = hist + stones
         gone_keys = {h[key] for h in gone}
         for h in hist:
@@ -176,7 +176,7 @@ def _terminal(r, start, flag=0):
     return row
 
 
-def terminal_day_reference(hist, rows, ts):
+def terminal_day_legacy(hist, rows, ts):
     seen = {h["terminal_id"] for h in hist}
     present = {r["terminal_id"] for r in rows}
     gone = [h for h in hist if h["effective_to"] == OPEN and h["deleted_flg"] == 0
@@ -223,7 +223,7 @@ SPECS = {"cards": CARDS, "accounts": ACCOUNTS, "clients": CLIENTS, "terminals":
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("preset", ["reference", "corrected"])
+@pytest.mark.parametrize("preset", ["legacy", "corrected"])
 def test_histories_match_the_replay(spark, data_root, folder, preset):
     tables = data_root / folder
     if not tables.exists():

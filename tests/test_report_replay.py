@@ -140,7 +140,7 @@ ORDER = ["trans_date", "trans_id", "card_from", "account_from", "client_from", "
          "passport_valid_to", "phone", "blacklisted", "terminal_city"]
 
 
-def reference_enriched(hist, facts, blacklist):
+def legacy_enriched(hist, facts, blacklist):
     """Every transaction joined to every matching version and entry, NULLs where none."""
     cards = by_key(hist["cards"], "card_num", trim=True)
     accounts = by_key(hist["accounts"], "account_num")
@@ -179,8 +179,8 @@ def reference_enriched(hist, facts, blacklist):
     return rows
 
 
-def reference_report(hist, facts, blacklist, run_ts):
-    rows = reference_enriched(hist, facts, blacklist)
+def legacy_report(hist, facts, blacklist, run_ts):
+    rows = legacy_enriched(hist, facts, blacklist)
     by_card = {}
     for r in rows:
         by_card.setdefault(r["card_num"], []).append(r)
@@ -230,15 +230,15 @@ def reference_report(hist, facts, blacklist, run_ts):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_reference_report_matches_the_replay(spark, data_root, folder):
+def test_legacy_report_matches_the_replay(spark, data_root, folder):
     tables = data_root / folder
     if not tables.exists():
         pytest.skip(f"no {folder} tables")
-    hist, facts, blacklist = replay(str(tables), "reference")
+    hist, facts, blacklist = replay(str(tables), "legacy")
     ctx = jobs.Context.of(spark, str(tables))
     run_ts = ctx.run_ts(ctx.days[-1])
     want = Counter(tuple(text(v) for v in row)
-                   for row in reference_report(hist, facts, blacklist, run_ts))
+                   for row in legacy_report(hist, facts, blacklist, run_ts))
     got_df = jobs.fraud_report(spark, str(tables), report_ts=REPORT_TS)
     got = Counter(tuple(r) for r in
                   got_df.select([F.col(c).cast("string") for c in REPORT_COLUMNS]).collect())

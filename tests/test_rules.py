@@ -12,7 +12,7 @@ import datetime as dt
 import pytest
 
 from cardwarden.operators.enrich import enrich_as_of, enrich_transactions
-from cardwarden.operators.rules import corrected_rules, label_events, reference_rules
+from cardwarden.operators.rules import corrected_rules, label_events, legacy_rules
 from cardwarden.operators.sequence import card_sequences, report_sequences
 from cardwarden.schemas import (
     ACCOUNTS,
@@ -61,9 +61,9 @@ def world(spark, rows, passport_valid_to=D(2030, 1, 1), contract_valid_to=D(2030
     return facts, cards, accounts, clients, listed, terminals
 
 
-def reference_labels(spark, *tables, run_ts=RUN_TS):
+def legacy_labels(spark, *tables, run_ts=RUN_TS):
     enriched = enrich_transactions(*tables)
-    out = label_events(report_sequences(enriched), reference_rules(run_ts))
+    out = label_events(report_sequences(enriched), legacy_rules(run_ts))
     return sorted((r["trans_id"], r["event_type"], r["passport_num"])
                   for r in out.where("event_type IS NOT NULL").collect())
 
@@ -123,9 +123,9 @@ CASES = {
 
 @pytest.mark.parametrize("case", list(CASES))
 def test_rule_case(spark, case):
-    kwargs, expect_reference, expect_corrected = CASES[case]
+    kwargs, expect_legacy, expect_corrected = CASES[case]
     tables = world(spark, **kwargs)
-    assert reference_labels(spark, *tables) == sorted(expect_reference)
+    assert legacy_labels(spark, *tables) == sorted(expect_legacy)
     assert corrected_labels(spark, *tables) == sorted(expect_corrected)
 
 
@@ -133,5 +133,5 @@ def test_enrich_as_of_keeps_one_row_per_transaction(spark):
     rows = G4 + [tx(4, at("12:00:00"), card="X9"), tx(4, at("12:00:00"), card="X9")]
     tables = world(spark, rows, client_versions=3, blacklist=[D(2024, 1, 1), D(2024, 1, 2)])
     assert enrich_as_of(*tables).count() == len(rows)
-    # the reference joins repeat a transaction once per matching version and entry
+    # the legacy joins repeat a transaction once per matching version and entry
     assert enrich_transactions(*tables).count() == 3 * 3 * 2 + 2

@@ -1,4 +1,4 @@
-"""Jobs over the input tables: each closed-form job against its reference SQL, and the
+"""Jobs over the input tables: each closed-form job against its SQL, and the
 properties of the daily load (retries, interrupted runs, the corrected preset)."""
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def test_every_statement_has_a_job():
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOB_OF))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_its_sql(spark, data_root, folder, name):
     tables = data_root / folder
     if not tables.exists():
         pytest.skip(f"no {folder} tables")
