@@ -76,46 +76,46 @@ def corrected_labels(spark, *tables):
 
 
 P = "1234 567890"
-G4 = [tx(1, at("10:00:00"), result="REJECT", amount="300"),
+GUESSING = [tx(1, at("10:00:00"), result="REJECT", amount="300"),
       tx(2, at("10:05:00"), result="REJECT", amount="200"),
       tx(3, at("10:19:59"), amount="100")]
 
 CASES = {
-    "G1 earlier row flagged": (
+    "earlier row flagged": (
         dict(rows=[tx(1, at("10:00:00")), tx(2, at("10:59:59"), terminal="TB")]),
         [("1", LABEL_CITY_HOP, P)], [("1", LABEL_CITY_HOP, P)]),
-    "G2 one hour is not under one hour": (
+    "one hour is not under one hour": (
         dict(rows=[tx(1, at("10:00:00")), tx(2, at("11:00:00"), terminal="TB")]), [], []),
-    "G3 unknown next city": (
+    "unknown next city": (
         dict(rows=[tx(1, at("10:00:00")), tx(2, at("10:10:00"), terminal="TX")]),
         [("1", LABEL_CITY_HOP, P)], []),
-    "G4 amount guessing": (dict(rows=G4), [("3", LABEL_AMOUNT_GUESSING, P)],
+    "amount guessing": (dict(rows=GUESSING), [("3", LABEL_AMOUNT_GUESSING, P)],
                            [("3", LABEL_AMOUNT_GUESSING, P)]),
-    "G5 twenty minutes is not under twenty": (
-        dict(rows=G4[:2] + [tx(3, at("10:20:00"), amount="100")]), [], []),
-    "G6 amounts must fall strictly": (
-        dict(rows=G4[:2] + [tx(3, at("10:19:59"), amount="200")]), [], []),
-    "G7 two rejects needed": (
+    "twenty minutes is not under twenty": (
+        dict(rows=GUESSING[:2] + [tx(3, at("10:20:00"), amount="100")]), [], []),
+    "amounts must fall strictly": (
+        dict(rows=GUESSING[:2] + [tx(3, at("10:19:59"), amount="200")]), [], []),
+    "two rejects needed": (
         dict(rows=[tx(2, at("10:05:00"), result="REJECT", amount="200"),
                    tx(3, at("10:10:00"), amount="100")]), [], []),
-    "G8 passport rule wins": (
-        dict(rows=G4, blacklist=[D(2024, 1, 1)]),
+    "passport rule wins": (
+        dict(rows=GUESSING, blacklist=[D(2024, 1, 1)]),
         [("1", LABEL_BAD_PASSPORT, P), ("2", LABEL_BAD_PASSPORT, P), ("3", LABEL_BAD_PASSPORT, P)],
         [("1", LABEL_BAD_PASSPORT, P), ("2", LABEL_BAD_PASSPORT, P), ("3", LABEL_BAD_PASSPORT, P)]),
-    "G9 two client versions": (dict(rows=G4, client_versions=2), [],
+    "two client versions": (dict(rows=GUESSING, client_versions=2), [],
                                [("3", LABEL_AMOUNT_GUESSING, P)]),
-    "G10 NULL expiry never expires": (
+    "NULL expiry never expires": (
         dict(rows=[tx(1, at("10:00:00"))], passport_valid_to=None,
              contract_valid_to=D(2024, 1, 29)),
         [("1", LABEL_INVALID_CONTRACT, P)], [("1", LABEL_INVALID_CONTRACT, P)]),
-    "G11 unknown cards share one sequence": (
+    "unknown cards share one sequence": (
         dict(rows=[tx(1, at("10:00:00"), card="X1"), tx(2, at("10:10:00"), terminal="TB",
                                                         card="X2")]),
         [("1", LABEL_CITY_HOP, None)], []),
-    "G12 expiry judged at run time": (
+    "expiry judged at run time": (
         dict(rows=[tx(1, at("10:00:00", day=10))], passport_valid_to=D(2024, 1, 15)),
         [("1", LABEL_BAD_PASSPORT, P)], []),
-    "G13 blacklist date ignored": (
+    "blacklist date ignored": (
         dict(rows=[tx(1, at("10:00:00", day=10))], blacklist=[D(2024, 1, 15)]),
         [("1", LABEL_BAD_PASSPORT, P)], []),
 }
@@ -130,7 +130,7 @@ def test_rule_case(spark, case):
 
 
 def test_enrich_as_of_keeps_one_row_per_transaction(spark):
-    rows = G4 + [tx(4, at("12:00:00"), card="X9"), tx(4, at("12:00:00"), card="X9")]
+    rows = GUESSING + [tx(4, at("12:00:00"), card="X9"), tx(4, at("12:00:00"), card="X9")]
     tables = world(spark, rows, client_versions=3, blacklist=[D(2024, 1, 1), D(2024, 1, 2)])
     assert enrich_as_of(*tables).count() == len(rows)
     # the legacy joins repeat a transaction once per matching version and entry
