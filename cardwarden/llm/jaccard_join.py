@@ -221,3 +221,24 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
         .join(by_node, "node", "left"))
     return joined.select("doc_id", "n_shingles",
                          F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` without those whose component (see ``jaccard_components``) has a smaller
+    ``doc_id``. All columns stay. Rows without a ``doc_id`` stay; of rows that repeat a ``doc_id``
+    and its text, one stays.
+    """
+    found = jaccard_components(documents, words, percent).checkpoint()
+    copies = found.where("doc_id <> component_id").select("doc_id").distinct().checkpoint()
+    repeated = found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1") \
+        .select("doc_id").checkpoint()
+
+    def sent(ids: DataFrame) -> DataFrame:
+        return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+    kept = documents.join(sent(copies), "doc_id", "left_anti").select(documents.columns)
+    if repeated.isEmpty():
+        return kept
+    return (kept.join(sent(repeated), "doc_id", "left_anti").select(documents.columns)
+            .unionByName(kept.join(sent(repeated), "doc_id", "left_semi").select(documents.columns)
+                         .dropDuplicates(["doc_id", "text"])))

@@ -9,10 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.llm import embedding_dedup, jaccard_join, mixing, neighbours, packing, resharding
+from cardwarden.llm import (
+    embedding_dedup,
+    jaccard_join,
+    mixing,
+    neighbours,
+    packing,
+    resharding,
+    surrogates,
+    toxicity,
+)
 from cardwarden.plans import storage
 
 SHARDS = 16
+#: Names the session setting with the secret key of surrogates.
+KEY_SETTING = "spark.cardwarden.surrogateKey"
 #: Weights of sources in a mixture are their numbers of rows to this power.
 MIXING_POWER = 0.5
 
@@ -64,3 +75,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every twentieth vector."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest(vectors.where("vec_id % 20 = 0"), vectors, 20)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document, learnt from three quarters of the labels."""
+    return toxicity.toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret key set in the session; without one, a fixed word that anybody can look up here."""
+    return spark.conf.get(KEY_SETTING, "no secret")
+
+
+def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced, and how many entities each had."""
+    return surrogates.replace_personal_data(_table(spark, folder, "documents"), surrogate_key(spark),
+                                            "n_entities")
