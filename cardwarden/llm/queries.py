@@ -15,6 +15,7 @@ from cardwarden.llm import (
     mixing,
     neighbours,
     packing,
+    passage_dedup,
     resharding,
     surrogates,
     toxicity,
@@ -91,3 +92,9 @@ def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFra
     """All documents with personal data replaced, and how many entities each had."""
     return surrogates.replace_personal_data(_table(spark, folder, "documents"), surrogate_key(spark),
                                             "n_entities")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 bytes or more that an earlier one has."""
+    return (passage_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
