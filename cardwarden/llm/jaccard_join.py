@@ -7,7 +7,7 @@ poor pivots for the whole collection. The join therefore places its pivots in tw
    a fixed order (rare ones first) breaks the ties. At similarity ``s`` a document differs from a
    linked one by at most ``(1 - s) * n`` of its ``n`` shingles, so it is copied into the regions
    of its first ``(1 - s) * n + 1`` shingles, and any two linked documents meet in one.
-2. Inside a region the smallest document is the pivot. All others are compared with it first, and
+2. Inside a region one document is the pivot. All others are compared with it first, and
    those linked to it fall into one component. Only documents of different components then
    join each other, within windows that the triangle inequality sets on their sizes, on the places
    of the shared shingle and on the bits of a parity sketch.
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.llm import hashing
+from cardwarden.llm import bitmaps, hashing
 from cardwarden.llm.components import connected_components
 from cardwarden.plans import storage
 
@@ -35,7 +35,8 @@ ORDER_SAMPLE = 5_000
 ORDER_SHINGLES = 200_000
 #: Ids up to this number are sent to every executor; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
-SKETCH_WORDS = 4
+#: 64-bit words of the sketches of a shingle set: a coarse one for each region, a fine one for pairs.
+COARSE, FINE = 4, 16
 
 
 def _encoded(column: pa.Array) -> list[bytes]:
@@ -62,7 +63,7 @@ def frequent_shingles(documents: DataFrame, words: int) -> np.ndarray:
     share = min(1.0, ORDER_SAMPLE / max(1, documents.count()))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in hashing.slices(batches):
             found = list(hashing.shingle_sets(_encoded(batch["text"]), words))
             yield pa.RecordBatch.from_arrays([_lists(found)], ["s"])
 
@@ -74,17 +75,17 @@ def frequent_shingles(documents: DataFrame, words: int) -> np.ndarray:
 
 
 def shingle_signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, node, n_shingles, prefix, sketch`` for every document.
+    """``doc_id, node, n_shingles, prefix, fine`` for every document.
 
     ``node`` names the shingle set; ``prefix`` holds the shingles, rare ones first, whose regions
-    the document enters; ``sketch`` holds for 256 groups of shingles whether their number is odd.
+    the document enters; ``fine`` holds for 1,024 groups of shingles whether their number is odd.
     """
     frequent = frequent_shingles(documents, words)
     order = np.argsort(frequent)
     known, rank = frequent[order], order + 1
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in hashing.slices(batches):
             nodes, sizes, prefixes, sketches = [], [], [], []
             for s in hashing.shingle_sets(_encoded(batch["text"]), words):
                 n = len(s)
@@ -96,7 +97,8 @@ def shingle_signatures(documents: DataFrame, words: int, percent: int) -> DataFr
                 rare = s[common == 0]
                 if len(rare) < keep:
                     rare = s[np.lexsort((s, common))]
-                odd = np.bincount((s >> np.uint64(7)).astype(np.int64) & 255, minlength=256) & 1
+                odd = np.bincount((s >> np.uint64(7)).astype(np.int64) % (64 * FINE),
+                                  minlength=64 * FINE) & 1
                 nodes.append(_node(s))
                 sizes.append(n)
                 prefixes.append(rare[:keep])
@@ -104,37 +106,68 @@ def shingle_signatures(documents: DataFrame, words: int, percent: int) -> DataFr
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), pa.array(nodes, pa.int64()),
                  pa.array(sizes, pa.int64()), _lists(prefixes), _lists(sketches)],
-                ["doc_id", "node", "n_shingles", "prefix", "sketch"])
+                ["doc_id", "node", "n_shingles", "prefix", "fine"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        signatures, "doc_id long, node long, n_shingles long, prefix array<long>, sketch array<long>")
+        signatures, "doc_id long, node long, n_shingles long, prefix array<long>, fine array<long>")
 
 
-def _may_link(percent: int, a: str, b: str) -> Column:
-    """Whether two documents that share a shingle can be similar enough.
+def _close(percent: int, n: Column, a: Column, b: Column, words: int) -> Column:
+    """Whether the sketches ``a`` and ``b`` differ in few enough bits for two sets of ``n`` shingles
+    together. Linked sets differ in at most ``(1 - s) / (1 + s) * n``, and sketches in no more."""
+    apart = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(words)), F.lit(0))
+    return apart * (100 + percent) <= (100 - percent) * n
 
-    Linked sets of sizes n and m differ in at most ``(1 - s) / (1 + s) * (n + m)`` shingles. The
-    shingles before the first shared one all differ, and so do as many as the sketches' bits do.
-    """
+
+def _may_link(percent: int, a: str, b: str) -> Column:
+    """Whether two documents that share a shingle can be similar enough: by their sizes, by the
+    shingles before the first shared one, which all differ, and by their sketches."""
     both = F.col(f"{a}.n") + F.col(f"{b}.n")
-    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i]))
-                 for i in range(SKETCH_WORDS)), F.lit(0))
-    most = (100 - percent) * both
     return ((100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n"))
-            & ((F.col(f"{a}.place") + F.col(f"{b}.place")) * (100 + percent) <= most)
-            & (apart * (100 + percent) <= most))
+            & ((F.col(f"{a}.place") + F.col(f"{b}.place")) * (100 + percent) <= (100 - percent) * both)
+            & _close(percent, both, F.col(f"{a}.coarse"), F.col(f"{b}.coarse"), COARSE))
+
+
+def regions(sets: DataFrame) -> DataFrame:
+    """``node, n, place, shingle, coarse``: each set in the region of each shingle of its prefix,
+    but for shingles that surely no other set has there."""
+    shared = bitmaps.repeated(sets.select(F.explode("prefix").alias("s")), "s")
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in hashing.slices(batches):
+            prefix = batch["prefix"]
+            s = prefix.flatten().to_numpy()
+            length = prefix.value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(length)), length)
+            place = np.arange(len(s)) - np.repeat(np.cumsum(length) - length, length)
+            some = bitmaps.marked(shared, s)
+            fine = batch["fine"].flatten().to_numpy().reshape(-1, FINE // COARSE, COARSE)
+            coarse = np.bitwise_xor.reduce(fine, axis=1)[row[some]]
+            at = pa.array(row[some])
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"].take(at), batch["n"].take(at), pa.array(place[some].astype(np.int32)),
+                 pa.array(s[some]), _lists(list(coarse))],
+                ["node", "n", "place", "shingle", "coarse"])
+
+    return sets.select("node", "n", "fine", "prefix").mapInArrow(
+        enter, "node long, n long, place int, shingle long, coarse array<long>")
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, words: int,
+def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, documents: DataFrame, words: int,
               percent: int) -> DataFrame:
     """The pairs (``u``, ``v``) whose whole shingle sets are similar enough."""
     spark = pairs.sparkSession
+    a = sets.select(F.col("node").alias("u"), F.col("n").alias("n_u"), F.col("fine").alias("fine_u"))
+    b = sets.select(F.col("node").alias("v"), F.col("n").alias("n_v"), F.col("fine").alias("fine_v"))
+    pairs = (pairs.join(a, "u").join(b, "v")
+             .where(_close(percent, F.col("n_u") + F.col("n_v"), F.col("fine_u"), F.col("fine_v"), FINE))
+             .select("u", "v").checkpoint())
     ids = (pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
            .join(nodes.select("node", "doc_id"), "node").checkpoint())
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in hashing.slices(batches):
             found = list(hashing.shingle_sets(_encoded(batch["text"]), words))
             same = [i for i, (s, n) in enumerate(zip(found, batch["node"].to_pylist(), strict=True))
                     if _node(s) == n]  # another text may carry the same doc_id
@@ -144,11 +177,11 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, words: i
 
     path = storage.scratch_folder(spark, "shingle-sets")
     (documents.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
-     .mapInArrow(sets, "node long, s array<long>").dropDuplicates(["node"]).write.parquet(path))
+     .mapInArrow(whole, "node long, s array<long>").write.parquet(path))
     full = spark.read.parquet(path)
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in hashing.slices(batches):
             good = []
             for a, b in zip(batch["a"], batch["b"], strict=True):
                 x, y = a.values.to_numpy(), b.values.to_numpy()
@@ -180,37 +213,35 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
     nodes = linkable.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    first = (linkable.join(nodes, ["node", "doc_id"], "left_semi")
-             .select("node", F.col("n_shingles").alias("n"), "sketch", "prefix"))
-    copies = first.select("node", "n", F.posexplode("prefix").alias("place", "shingle"))
-    pivots = (copies.groupBy("shingle")
-              .agg(F.min(F.struct("n", "node")).alias("pivot"), F.max(F.struct("n", "node")).alias("last"))
-              .where("pivot <> last").select("shingle", F.col("pivot.node").alias("pivot")))
+    path = storage.scratch_folder(spark, "shingle-prefixes")
+    (linkable.join(nodes, ["node", "doc_id"], "left_semi").dropDuplicates(["node", "doc_id"])
+     .select("node", F.col("n_shingles").alias("n"), "fine", "prefix").write.parquet(path))
+    sets = spark.read.parquet(path)
     path = storage.scratch_folder(spark, "regions")
-    (copies.join(pivots, "shingle")
-     .join(first.select("node", "sketch"), "node").distinct().write.parquet(path))
+    regions(sets).write.parquet(path)
     region = spark.read.parquet(path)
 
-    centre = region.where("node = pivot").alias("a")
-    pairs = (region.where("node <> pivot").alias("b")
-             .join(centre, F.col("a.shingle") == F.col("b.shingle"))
-             .where(_may_link(percent, "a", "b"))
-             .select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v"))
-             .distinct().checkpoint())
-    links = _verified(pairs, nodes, documents, words, percent).checkpoint()
+    pivots = (region.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+              .where("pivot <> last").select("shingle", F.col("pivot").alias("node")))
+    centre = region.join(pivots, ["shingle", "node"]).alias("a")
+    pairs = (region.alias("b").join(centre, F.col("a.shingle") == F.col("b.shingle"))
+             .where((F.col("a.node") < F.col("b.node")) & _may_link(percent, "a", "b"))
+             .groupBy(F.col("b.node").alias("v")).agg(F.min("a.node").alias("u"))  # one pivot is enough
+             .select("u", "v").checkpoint())
+    links = _verified(pairs, nodes, sets, documents, words, percent).checkpoint()
     roots = connected_components(links)
 
     placed = (region.join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
     mixed = (placed.groupBy("shingle").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
              .where("lo <> hi").select("shingle"))
-    placed = placed.join(mixed, "shingle", "left_semi").drop("pivot")
+    placed = placed.join(mixed, "shingle", "left_semi")
     rest = (placed.alias("a").join(placed.alias("b"), "shingle")
             .where((F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
                    & _may_link(percent, "a", "b"))
             .select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
             .join(pairs, ["u", "v"], "left_anti").checkpoint())
-    links = links.union(_verified(rest, nodes, documents, words, percent))
+    links = links.union(_verified(rest, nodes, sets, documents, words, percent))
     roots = connected_components(links)
 
     named = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -6,9 +6,9 @@ hash. The sample depends on the text alone, so equal 50-byte strings have the sa
 the same place, and results for all others are induced from it.
 
 1. Sampled suffixes whose first 24 bytes occur once in the corpus are dropped.
-2. Around each of the others lies all text that any of its 50-byte strings can cover. If an earlier
-   document has the same surroundings, all of it is repeated.
-3. Where surroundings differ, as at the ends of a passage, the 50-byte strings are compared themselves.
+2. Around each of the others lies all text that any of its 50-byte strings can cover. The first
+   document with the same surroundings owns them, and in all others that text is repeated.
+3. Where surroundings differ, as at the ends of a passage, their owners' 50-byte strings are compared.
 
 Spark's external sort and aggregation carry the tuples; they spill to disk when memory runs out.
 """
@@ -16,6 +16,7 @@ Spark's external sort and aggregation carry the tuples; they spill to disk when
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.llm import bitmaps, hashing
+from cardwarden.plans import storage
 
 #: Bytes of a string that counts as repeated, and of the beginning of a suffix that is sampled by.
 LENGTH, HEAD = 50, 24
 PLACES = LENGTH - HEAD + 1
 BITS = 1 << 27
+#: Places of repeated strings up to this number are sent to every executor; more are joined by a shuffle.
+BROADCAST_STARTS = 4_000_000
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -81,50 +85,70 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
-    """``doc_id, tag, start, end``: byte ranges that an earlier document has. They may overlap.
+class Passages(NamedTuple):
+    """Maps of bits: heads that occur again, those with different surroundings, and who owns which."""
 
-    ``documents`` has ``doc_id``, ``text`` and a ``tag`` that tells texts with one ``doc_id`` apart.
-    """
+    shared: np.ndarray
+    mixed: np.ndarray
+    owned: np.ndarray
+
+
+def find_passages(documents: DataFrame) -> Passages:
+    """What the sampled suffixes of all ``documents`` (``doc_id``, ``text``) have in common."""
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in hashing.slices(batches):
             for _, found in _samples(batch):
                 yield pa.RecordBatch.from_arrays([_signed(found.heads)], ["head"])
 
     shared = bitmaps.repeated(documents.select("text").mapInArrow(heads, "head long"), "head", BITS)
 
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, found in _samples(batch):
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in hashing.slices(batches):
+            for first, found in _samples(batch):
                 some = bitmaps.marked(shared, found.heads)
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(found.heads[some]), _signed(found.surroundings()[0][some])], ["head", "around"])
-
-    differ = (documents.select("text").mapInArrow(contexts, "head long, around long")
-              .groupBy("head").agg(F.min("around").alias("a"), F.max("around").alias("b")).where("a <> b"))
-    mixed = bitmaps.mark(differ, "head")
-
+                    [_signed(found.heads[some]), _signed(found.surroundings()[0][some]),
+                     batch["doc_id"].take(pa.array(found.text[some] + first))], ["head", "around", "doc_id"])
+
+    path = storage.scratch_folder(documents.sparkSession, "surroundings")
+    (documents.select("doc_id", "text").mapInArrow(surroundings, "head long, around long, doc_id long")
+     .groupBy("head", "around").agg(F.min("doc_id").alias("owner"))
+     .select("head", (F.col("around").bitwiseXOR(F.col("owner"))).alias("owned")).write.parquet(path))
+    known = documents.sparkSession.read.parquet(path)
+    return Passages(shared, bitmaps.repeated(known, "head", BITS), bitmaps.mark(known, "owned", BITS))
+
+
+def _judged(batch: pa.RecordBatch, passages: Passages) -> Iterator[tuple]:
+    """For each buffer of texts: its first row, its sampled suffixes, which of them are shared, and
+    which of these the text owns. Owning is never overlooked; a few may be marked without need."""
+    ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+    for first, found in _samples(batch):
+        some = bitmaps.marked(passages.shared, found.heads)
+        around, start, end = found.surroundings()
+        owner = ids[found.text + first].astype(np.int64)
+        owned = bitmaps.marked(passages.owned, around.view(np.int64) ^ owner)
+        yield first, found, some, owned, start, end
+
+
+def repeated_strings(documents: DataFrame, passages: Passages) -> DataFrame:
+    """``doc_id, tag, start``: 50-byte strings in owned surroundings that an earlier document has."""
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, found in _samples(batch):
-                around, start, end = found.surroundings()
-                some = bitmaps.marked(shared, found.heads)
-                own = (some & bitmaps.marked(mixed, found.heads))[found.of_string]
-                at, text = found.strings[own], found.of_string[own]
-                keys = np.concatenate([around[some], hashing.slice_hashes(found.sums, at, at + LENGTH)])
-                row = np.concatenate([found.text[some], found.text[text]])
-                begin = np.concatenate([found.begin[some], found.begin[text]])
-                start, end = np.concatenate([start[some], at]), np.concatenate([end[some], at + LENGTH])
-                rows = pa.array(row + first)
+        for batch in hashing.slices(batches):
+            for first, found, some, owned, _, _ in _judged(batch, passages):
+                own = (some & owned & bitmaps.marked(passages.mixed, found.heads))[found.of_string]
+                at, suffix = found.strings[own], found.of_string[own]
+                rows = pa.array(found.text[suffix] + first)
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(keys), batch["doc_id"].take(rows), batch["tag"].take(rows),
-                     pa.array((start - begin).astype(np.int32)), pa.array((end - begin).astype(np.int32))],
-                    ["key", "doc_id", "tag", "start", "end"])
+                    [_signed(hashing.slice_hashes(found.sums, at, at + LENGTH)), batch["doc_id"].take(rows),
+                     batch["tag"].take(rows), pa.array((at - found.begin[suffix]).astype(np.int32))],
+                    ["key", "doc_id", "tag", "start"])
 
-    found = documents.mapInArrow(strings, "key long, doc_id long, tag int, start int, end int")
+    path = storage.scratch_folder(documents.sparkSession, "strings")
+    documents.mapInArrow(strings, "key long, doc_id long, tag int, start int").write.parquet(path)
+    found = documents.sparkSession.read.parquet(path)
     owners = (found.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
               .where("owner < last").select("key", "owner"))
-    return found.join(owners, "key").where("doc_id > owner").select("doc_id", "tag", "start", "end")
+    return found.join(owners, "key").where("doc_id > owner").select("doc_id", "tag", "start")
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -139,21 +163,32 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     rows = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("int").alias("tag"))
-    spans = (repeated_spans(rows.where("doc_id IS NOT NULL")).groupBy("doc_id", "tag")
-             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    named = rows.where("doc_id IS NOT NULL")
+    passages = find_passages(named)
+    starts = (repeated_strings(named, passages).groupBy("doc_id", "tag")
+              .agg(F.collect_list("start").alias("starts")).checkpoint())
+    total = starts.agg(F.sum(F.size("starts"))).first()[0] or 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in hashing.slices(batches):
+            texts = [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
+            edges = [np.zeros(len(t) + 2, np.int32) for t in texts]
+            for row, some in enumerate(batch["starts"]):
+                if some.is_valid:
+                    at = some.values.to_numpy() + 1
+                    np.add.at(edges[row], at, 1)
+                    np.add.at(edges[row], at + LENGTH, -1)
+            known = batch.set_column(0, "doc_id", batch["doc_id"].fill_null(-1))
+            for first, found, some, owned, start, end in _judged(known, passages):
+                for i in np.flatnonzero(some & ~owned & (end - start >= LENGTH)):
+                    row = found.text[i] + first
+                    edges[row][start[i] - found.begin[i] + 1] += 1
+                    edges[row][end[i] - found.begin[i] + 1] -= 1
             out = []
-            for text, some in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"], strict=True):
-                text = text or b""
-                if not some.is_valid:
-                    out.append((len(text), 0, 0, text))
-                    continue
-                edges = np.zeros(len(text) + 2, np.int64)
-                np.add.at(edges, some.values.field("start").to_numpy() + 1, 1)
-                np.add.at(edges, some.values.field("end").to_numpy() + 1, -1)
-                gone = np.cumsum(edges)[:-1] > 0
+            for text, edge, doc_id in zip(texts, edges, batch["doc_id"], strict=True):
+                gone = np.cumsum(edge)[:-1] > 0
+                if not doc_id.is_valid:
+                    gone[:] = False
                 kept = np.frombuffer(text, np.uint8)[~gone[1:]].tobytes()
                 out.append((len(text), len(text) - len(kept), int((gone[1:] & ~gone[:-1]).sum()), kept))
             sizes = [pa.array([o[i] for o in out], pa.int64()) for i in range(3)]
@@ -161,5 +196,6 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                 [batch["doc_id"], *sizes, pa.array([o[3] for o in out], pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (rows.join(spans, ["doc_id", "tag"], "left").select("doc_id", "text", "spans")
+    few = F.broadcast(starts) if total <= BROADCAST_STARTS else starts
+    return (rows.join(few, ["doc_id", "tag"], "left").select("doc_id", "text", "starts")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
