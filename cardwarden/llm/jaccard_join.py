@@ -241,8 +241,17 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
                    & _may_link(percent, "a", "b"))
             .select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
             .join(pairs, ["u", "v"], "left_anti").checkpoint())
-    links = links.union(_verified(rest, nodes, sets, documents, words, percent))
-    roots = connected_components(links)
+    for every in (False, False, True):  # most groups grow together before all pairs are looked at
+        a = roots.select(F.col("node").alias("u"), F.col("root").alias("root_u"))
+        b = roots.select(F.col("node").alias("v"), F.col("root").alias("root_v"))
+        apart = (rest.join(a, "u", "left").join(b, "v", "left")
+                 .where(F.coalesce("root_u", "u") != F.coalesce("root_v", "v")).select("u", "v"))
+        if not every:
+            apart = apart.groupBy("v").agg(F.min("u").alias("u")).select("u", "v")
+        apart = apart.checkpoint()
+        links = links.union(_verified(apart, nodes, sets, documents, words, percent)).checkpoint()
+        roots = connected_components(links).checkpoint()
+        rest = rest.join(apart, ["u", "v"], "left_anti").checkpoint()
 
     named = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

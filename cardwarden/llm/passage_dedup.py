@@ -132,19 +132,26 @@ def _judged(batch: pa.RecordBatch, passages: Passages) -> Iterator[tuple]:
 
 def repeated_strings(documents: DataFrame, passages: Passages) -> DataFrame:
     """``doc_id, tag, start``: 50-byte strings in owned surroundings that an earlier document has."""
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in hashing.slices(batches):
-            for first, found, some, owned, _, _ in _judged(batch, passages):
-                own = (some & owned & bitmaps.marked(passages.mixed, found.heads))[found.of_string]
-                at, suffix = found.strings[own], found.of_string[own]
-                rows = pa.array(found.text[suffix] + first)
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(hashing.slice_hashes(found.sums, at, at + LENGTH)), batch["doc_id"].take(rows),
-                     batch["tag"].take(rows), pa.array((at - found.begin[suffix]).astype(np.int32))],
-                    ["key", "doc_id", "tag", "start"])
+    def strings(again: np.ndarray | None) -> DataFrame:
+        def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in hashing.slices(batches):
+                for first, found, some, owned, _, _ in _judged(batch, passages):
+                    own = (some & owned & bitmaps.marked(passages.mixed, found.heads))[found.of_string]
+                    at, suffix = found.strings[own], found.of_string[own]
+                    keys = hashing.slice_hashes(found.sums, at, at + LENGTH)
+                    if again is not None:
+                        kept = bitmaps.marked(again, keys)
+                        at, suffix, keys = at[kept], suffix[kept], keys[kept]
+                    rows = pa.array(found.text[suffix] + first)
+                    yield pa.RecordBatch.from_arrays(
+                        [_signed(keys), batch["doc_id"].take(rows), batch["tag"].take(rows),
+                         pa.array((at - found.begin[suffix]).astype(np.int32))],
+                        ["key", "doc_id", "tag", "start"])
+
+        return documents.mapInArrow(found, "key long, doc_id long, tag int, start int")
 
     path = storage.scratch_folder(documents.sparkSession, "strings")
-    documents.mapInArrow(strings, "key long, doc_id long, tag int, start int").write.parquet(path)
+    strings(bitmaps.repeated(strings(None), "key", BITS)).write.parquet(path)
     found = documents.sparkSession.read.parquet(path)
     owners = (found.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
               .where("owner < last").select("key", "owner"))
