@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from cardwarden.schemas import MONEY
 
 # Shape of a transaction time in the dropped files: yyyy-MM-dd HH:mm:ss.
-TRANS_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+TRANS_DATE_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # Shape of a valid amount: digits, optionally a decimal comma and one or two digits.
-AMOUNT_PATTERN = r"^[0-9]+(,[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^[0-9]+(,[0-9]{1,2})?\z"
 # Date stamp inside a dropped file's name, e.g. transactions_20240301.csv.
 FILE_DAY_PATTERN = r"_(\d{8})\.[^.]+$"
 
@@ -76,14 +76,7 @@ def full_name(last: str = "last_name", first: str = "first_name",
 def parse_trans_date(text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text to TIMESTAMP_NTZ; NULL when it is not such a time."""
     t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TRANS_DATE_PATTERN, i).cast("int")
-
-    return F.when(
-        t.rlike(TRANS_DATE_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    return F.when(t.rlike(TRANS_DATE_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def amount_is_wellformed(text: Column | str) -> Column:

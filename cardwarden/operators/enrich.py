@@ -80,11 +80,6 @@ def enrich_transactions(facts: DataFrame, cards: DataFrame, accounts: DataFrame,
     return joined.select(ENRICHED_COLUMNS)
 
 
-def _in_force(intervals: DataFrame, at: str) -> F.Column:
-    return (intervals["effective_from"] <= F.col(at)) & (
-        intervals["valid_until"].isNull() | (F.col(at) < intervals["valid_until"]))
-
-
 def _live_intervals(hist: DataFrame, spec, keep: list[str], key_alias: str,
                     start_alias: str) -> DataFrame:
     """Versions with their in-force span; a tombstone's span counts as no match."""
@@ -105,6 +100,8 @@ def enrich_as_of(facts: DataFrame, cards: DataFrame, accounts: DataFrame, client
     transaction's time, so they run against the transaction side in turn.
     """
     t = facts.select("trans_id", "trans_date", "card_num", "amt", "oper_result", "terminal")
+    # one card may be stored with different paddings, so its spans are built on the trimmed number
+    cards = cards.withColumn(CARDS.key, F.rtrim(CARDS.key))
     c = _live_intervals(cards, CARDS, ["account_num"], "_card", "_c_from")
     a = _live_intervals(accounts, ACCOUNTS, ["valid_to", "client"], "account_num", "_a_from")
     cl = _live_intervals(clients, CLIENTS,
@@ -118,7 +115,7 @@ def enrich_as_of(facts: DataFrame, cards: DataFrame, accounts: DataFrame, client
         until = F.col(f"{lo}_until")
         return (F.col(lo) <= F.col("trans_date")) & (until.isNull() | (F.col("trans_date") < until))
 
-    x = t.join(c, (F.col("card_num") == F.rtrim(F.col("_card"))) & within("_c_from"), "left")
+    x = t.join(c, (F.col("card_num") == F.col("_card")) & within("_c_from"), "left")
     x = x.withColumnRenamed("account_num", "_card_account")
     x = x.join(a, (F.col("_card_account") == F.col("account_num")) & within("_a_from"), "left")
     x = x.join(cl, (F.col("client") == F.col("client_id")) & within("_cl_from"), "left")

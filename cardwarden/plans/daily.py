@@ -218,10 +218,10 @@ class DailyLoad:
     def run_through(self, last_day: dt.date, report_ts: dt.datetime | None = None,
                     days: list[dt.date] | None = None) -> Warehouse:
         """Run every day up to ``last_day`` that has no committed run yet, in order,
-        resuming after the last committed day. A day that fails on its own inputs (its
-        file has no valid transaction, or a snapshot would corrupt the history) commits
-        nothing and is reported in ``self.failed_days``; later days still run, and their
-        deltas pick up what the failed day would have loaded."""
+        resuming after the last committed day. A day without any valid transaction commits
+        nothing and is reported in ``self.failed_days``. A day whose input would corrupt a
+        history ends the replay with an error that names it, since later days would
+        lack its transactions."""
         days = [d for d in (days or self.sources.run_days()) if d <= last_day]
         committed = self.warehouse.committed()
         pending = [d for d in days if d not in committed]
@@ -230,6 +230,8 @@ class DailyLoad:
             for d in [d for d in days if d >= first]:
                 try:
                     self.run(d, report_ts)
-                except (EmptyBatchError, InvalidBatchError) as err:
+                except EmptyBatchError as err:
                     self.failed_days[d] = str(err)
+                except InvalidBatchError as err:
+                    raise InvalidBatchError(f"the load of {d} was refused: {err}") from err
         return self.warehouse

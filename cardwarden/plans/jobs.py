@@ -620,8 +620,10 @@ def daily_load_backfill(spark, tables_dir, report_ts=None) -> DataFrame:
     for d in ctx.days:
         try:
             loader.run(d, ts)
-        except (EmptyBatchError, InvalidBatchError):
+        except EmptyBatchError:
             continue
+        except InvalidBatchError as err:
+            raise InvalidBatchError(f"the load of {d} was refused: {err}") from err
     state = wh.state_after(ctx.days[-1])
     facts = (state.facts(with_batch=True).groupBy(F.col("batch").alias("run_day"))
              .agg(F.count("*").alias("fact_rows"), F.min("trans_date").alias("run_ts")))
