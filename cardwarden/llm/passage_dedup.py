@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from cardwarden.plans import storage
 #: Bytes of a string that counts as repeated, and of the beginning of a suffix that is sampled by.
 LENGTH, HEAD = 50, 24
 PLACES = LENGTH - HEAD + 1
-BITS = 1 << 27
+BITS = 1 << 26
 #: Places of repeated strings up to this number are sent to every executor; more are joined by a shuffle.
 BROADCAST_STARTS = 4_000_000
 
@@ -130,13 +131,13 @@ def _judged(batch: pa.RecordBatch, passages: Passages) -> Iterator[tuple]:
         yield first, found, some, owned, start, end
 
 
-def repeated_strings(documents: DataFrame, passages: Passages) -> DataFrame:
+def repeated_strings(documents: DataFrame, passages: Broadcast) -> DataFrame:
     """``doc_id, tag, start``: 50-byte strings in owned surroundings that an earlier document has."""
     def strings(again: np.ndarray | None) -> DataFrame:
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in hashing.slices(batches):
-                for first, found, some, owned, _, _ in _judged(batch, passages):
-                    own = (some & owned & bitmaps.marked(passages.mixed, found.heads))[found.of_string]
+                for first, found, some, owned, _, _ in _judged(batch, passages.value):
+                    own = (some & owned & bitmaps.marked(passages.value.mixed, found.heads))[found.of_string]
                     at, suffix = found.strings[own], found.of_string[own]
                     keys = hashing.slice_hashes(found.sums, at, at + LENGTH)
                     if again is not None:
@@ -171,7 +172,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("int").alias("tag"))
     named = rows.where("doc_id IS NOT NULL")
-    passages = find_passages(named)
+    # one copy of the maps for each executor, whichever step reads them
+    passages = documents.sparkSession.sparkContext.broadcast(find_passages(named))
     starts = (repeated_strings(named, passages).groupBy("doc_id", "tag")
               .agg(F.collect_list("start").alias("starts")).checkpoint())
     total = starts.agg(F.sum(F.size("starts"))).first()[0] or 0
@@ -186,7 +188,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                     np.add.at(edges[row], at, 1)
                     np.add.at(edges[row], at + LENGTH, -1)
             known = batch.set_column(0, "doc_id", batch["doc_id"].fill_null(-1))
-            for first, found, some, owned, start, end in _judged(known, passages):
+            for first, found, some, owned, start, end in _judged(known, passages.value):
                 for i in np.flatnonzero(some & ~owned & (end - start >= LENGTH)):
                     row = found.text[i] + first
                     edges[row][start[i] - found.begin[i] + 1] += 1
