@@ -190,7 +190,7 @@ def _apply_snapshot_corrected(hist: DataFrame, rows: DataFrame, spec: DimensionS
     version from run_ts and its open row is closed; a vanished key is closed and gets an
     open tombstone. One full outer join, then each joined row emits up to three rows."""
     attrs = spec.attribute_names
-    incoming = rows.select(spec.key, *attrs).distinct().withColumn("_in", F.lit(True))
+    incoming = one_row_per_key(rows, spec).withColumn("_in", F.lit(True))
     current = hist.where(is_open())
     settled = hist.where(~is_open())
     h = current.select(spec.key, *[F.col(a).alias(f"h_{a}") for a in attrs],
@@ -224,10 +224,18 @@ def _apply_snapshot_corrected(hist: DataFrame, rows: DataFrame, spec: DimensionS
     return settled.unionByName(changed)
 
 
+def one_row_per_key(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """One row for each key of a snapshot file. Where its rows conflict, the one with the greatest
+    attributes stays; they are compared in order, and NULL is lowest."""
+    return (rows.groupBy(spec.key).agg(F.max(F.struct(*spec.attribute_names)).alias("_row"))
+            .select(spec.key, "_row.*"))
+
+
 def snapshot_conflicts(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Keys listed with different values in one snapshot file (exact repeats are fine)."""
-    return (rows.select(spec.key, *spec.attribute_names).distinct()
-            .groupBy(spec.key).count().where(F.col("count") > 1))
+    """The different rows that one snapshot file has for the same key (exact repeats are fine)."""
+    different = rows.select(spec.key, *spec.attribute_names).distinct()
+    keys = different.groupBy(spec.key).count().where(F.col("count") > 1).select(spec.key)
+    return different.join(keys, spec.key, "left_semi")
 
 
 def version_intervals(hist: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -126,11 +126,13 @@ class DailyLoad:
                 raise InvalidBatchError(f"{spec.source_table} has no rows on {day}")
 
     def run(self, day: dt.date, report_ts: dt.datetime | None = None,
-            stop_after: int | None = None, on_write: Callable[[str], None] | None = None) -> Run:
+            stop_after: int | None = None, on_write: Callable[[str], None] | None = None,
+            with_report: bool = True) -> Run:
         """Load day ``day`` and commit it. Returns the committed run.
 
-        ``stop_after`` stops the run after that many completed writes, leaving an
-        unfinished attempt behind, as a crash would.
+        ``stop_after`` makes the writes follow one another and stops the run after that many,
+        leaving an unfinished attempt behind, as a crash would. ``with_report=False`` leaves out
+        the fraud report, which no later day needs.
         """
         report_ts = report_ts or dt.datetime.now().replace(microsecond=0)
         prev = self.warehouse.state_before(day)
@@ -139,21 +141,15 @@ class DailyLoad:
         valid = valid_transactions(tagged)
         term_rows = self.sources.terminals(day)
         # The run time and the input checks are independent small jobs: run them side by side.
-        with ThreadPoolExecutor(max_workers=3) as pool:
+        with ThreadPoolExecutor(max_workers=2) as pool:
             pending_ts = pool.submit(batch_run_ts, valid)
             checked = pool.submit(self._check_inputs, day, prev) if self.validate else None
-            conflicts = (pool.submit(lambda: H.snapshot_conflicts(term_rows, TERMINALS)
-                                     .limit(1).count())
-                         if self.preset == H.CORRECTED else None)
             wm = prev.watermark_values()
             run_ts = pending_ts.result()
             if run_ts is None:
                 raise EmptyBatchError(f"no valid transaction in the file of {day}")
             if checked is not None:
                 checked.result()
-            if conflicts is not None and conflicts.result():
-                raise InvalidBatchError(
-                    f"the terminal file of {day} lists a terminal twice, differently")
 
         writes: list[tuple[str, DataFrame, str]] = []
         deltas = {}
@@ -171,6 +167,8 @@ class DailyLoad:
         writes.append(("facts/transactions", valid, run.path("facts", "transactions")))
         writes.append(("quarantine/transactions", quarantined_transactions(tagged),
                        run.path("quarantine", "transactions")))
+        writes.append(("quarantine/terminals", H.snapshot_conflicts(term_rows, TERMINALS),
+                       run.path("quarantine", "terminals")))
         new_blacklist = filter_new_blacklist(self.sources.blacklist(day), wm.get("blacklist"))
         writes.append(("facts/blacklist", blacklist_facts(new_blacklist),
                        run.path("facts", "blacklist")))
@@ -185,17 +183,17 @@ class DailyLoad:
             if stop_after is not None and done >= stop_after:
                 raise StopRequested(f"stopped after writing {name}")
 
-        self._write_all(writes, record)
+        self._write_all(writes, record, 1 if stop_after is not None else self.parallel_writes)
 
-        state = State(self.spark, prev.runs, pending=run)
-        report = build_report(state, run_ts, report_ts, self.preset)
         staged = source_watermark_values(deltas, new_blacklist, valid)
         # The five new watermark values are computed while the report is written; the
         # watermark table itself is written last, from those values, and commits the run.
         with ThreadPoolExecutor(max_workers=1) as pool:
             marks = pool.submit(lambda: watermark_advance(prev.watermarks(), staged).collect())
-            report.write.parquet(run.path("report", ""))
-            record("report")
+            if with_report:
+                state = State(self.spark, prev.runs, pending=run)
+                build_report(state, run_ts, report_ts, self.preset).write.parquet(run.path("report", ""))
+                record("report")
             rows = marks.result()
         self.spark.createDataFrame(rows, WATERMARK_SCHEMA).coalesce(1) \
             .write.parquet(run.path("watermarks", ""))
@@ -203,35 +201,36 @@ class DailyLoad:
         return run
 
     def _write_all(self, writes: list[tuple[str, DataFrame, str]],
-                   record: Callable[[str], None]) -> None:
-        if self.parallel_writes <= 1:
+                   record: Callable[[str], None], at_once: int) -> None:
+        if at_once <= 1:
             for name, df, path in writes:
                 df.write.parquet(path)
                 record(name)
             return
-        with ThreadPoolExecutor(max_workers=self.parallel_writes) as pool:
+        with ThreadPoolExecutor(max_workers=at_once) as pool:
             futures = [(name, pool.submit(df.write.parquet, path)) for name, df, path in writes]
             for name, fut in futures:
                 fut.result()
                 record(name)
 
     def run_through(self, last_day: dt.date, report_ts: dt.datetime | None = None,
-                    days: list[dt.date] | None = None) -> Warehouse:
+                    days: list[dt.date] | None = None, with_report: bool = True) -> Warehouse:
         """Run every day up to ``last_day`` that has no committed run yet, in order,
-        resuming after the last committed day. A day without any valid transaction commits
-        nothing and is reported in ``self.failed_days``. A day whose input would corrupt a
-        history ends the replay with an error that names it, since later days would
-        lack its transactions."""
+        and then those after it, which build on it. Only the last day gets a fraud report, and none
+        if ``with_report`` is False. A day without any valid transaction commits nothing and is
+        reported in ``self.failed_days``. A day whose input would corrupt a history ends the
+        replay with an error that names it, since later days would lack its transactions."""
         days = [d for d in (days or self.sources.run_days()) if d <= last_day]
         committed = self.warehouse.committed()
-        pending = [d for d in days if d not in committed]
-        if pending:
-            first = pending[0]
-            for d in [d for d in days if d >= first]:
-                try:
-                    self.run(d, report_ts)
-                except EmptyBatchError as err:
-                    self.failed_days[d] = str(err)
-                except InvalidBatchError as err:
-                    raise InvalidBatchError(f"the load of {d} was refused: {err}") from err
+        outdated = False
+        for d in days:
+            if d in committed and not outdated:
+                continue
+            try:
+                self.run(d, report_ts, with_report=with_report and d == days[-1])
+                outdated = True
+            except EmptyBatchError as err:
+                self.failed_days[d] = str(err)
+            except InvalidBatchError as err:
+                raise InvalidBatchError(f"the load of {d} was refused: {err}") from err
         return self.warehouse

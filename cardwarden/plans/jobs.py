@@ -132,7 +132,7 @@ class Context:
     def loaded(self, through: dt.date) -> Warehouse:
         """The shared warehouse with every run day up to ``through`` committed."""
         if any(d <= through for d in self.days):
-            self.loader().run_through(through, default_report_ts(through), self.days)
+            self.loader().run_through(through, days=self.days, with_report=False)
         return self.warehouse
 
     def state_after(self, day: dt.date) -> State:

@@ -5,14 +5,15 @@ folders of its own attempt and never overwrites anything:
 
     <root>/dims/<cards|accounts|clients|terminals>/run=<day>/attempt=<id>/
     <root>/facts/<transactions|blacklist>/batch=<day>/attempt=<id>/
-    <root>/quarantine/transactions/batch=<day>/attempt=<id>/
+    <root>/quarantine/<transactions|terminals>/batch=<day>/attempt=<id>/
     <root>/report/run=<day>/attempt=<id>/
     <root>/watermarks/run=<day>/attempt=<id>/      <- written last: the commit
 
 A run is committed once its watermark table is complete (its ``_SUCCESS`` marker
 exists). Readers only look at committed attempts, taking the latest attempt of each
 day, so an unfinished or failed run stays invisible and a retry simply commits a newer
-attempt. Dimensions and the report are whole tables per run; facts are read as the
+attempt. Dimensions and the report are whole tables per run; a run that only catches up on an
+earlier day writes no report. Facts are read as the
 union of the committed batches up to the day asked for.
 """
 
@@ -32,6 +33,7 @@ from cardwarden.schemas import (
     FACT_TRANSACTION_SCHEMA,
     QUARANTINE_SCHEMA,
     REPORT_SCHEMA,
+    TERMINAL_CONFLICT_SCHEMA,
     WATERMARK_SCHEMA,
     DimensionSpec,
 )
@@ -147,6 +149,11 @@ class State:
         return self._read([r.path("quarantine", "transactions") for r in self._all_runs()],
                           QUARANTINE_SCHEMA)
 
+    def terminal_conflicts(self) -> DataFrame:
+        """Rows of terminal files that disagreed about a terminal, with their ``batch``."""
+        return self._read([r.path("quarantine", "terminals") for r in self._all_runs()],
+                          TERMINAL_CONFLICT_SCHEMA, with_batch=True)
+
     def report(self) -> DataFrame:
         run = self.latest
         return self._read([run.path("report", "")] if run else [], REPORT_SCHEMA)

@@ -189,6 +189,12 @@ QUARANTINE_SCHEMA = _struct(
     ("terminal", StringType()), ("file_name", StringType()), ("reason", StringType()),
 )
 
+# Rows of a terminal file that disagree about one terminal.
+TERMINAL_CONFLICT_SCHEMA = _struct(
+    ("terminal_id", StringType()), ("terminal_type", StringType()),
+    ("terminal_city", StringType()), ("terminal_address", StringType()),
+)
+
 WATERMARK_SCHEMA = _struct(("source", StringType()), ("last_update_dttm", TS))
 
 REPORT_SCHEMA = _struct(

@@ -119,6 +119,16 @@ def test_terminal_changes_under_both_presets(spark):
                     ("P2", "A", run1, OPEN_END)]
 
 
+def test_greatest_of_conflicting_terminal_rows_is_kept(spark):
+    rows = terminal_rows(spark, [("P1", "POS", None, "z"), ("P1", "POS", "A", "x"), ("P1", "ATM", "B", "y"),
+                                 ("P2", "POS", "A", "y"), ("P2", "POS", "A", "y")])
+    run = T(2024, 3, 1, 0, 5)
+    hist = H.apply_terminal_snapshot(H.empty_history(spark, TERMINALS), rows, TERMINALS, run, H.CORRECTED)
+    assert sorted((r["terminal_id"], r["terminal_type"], r["terminal_city"]) for r in hist.collect()) == [
+        ("P1", "POS", "A"), ("P2", "POS", "A")]
+    assert [r["terminal_id"] for r in H.snapshot_conflicts(rows, TERMINALS).collect()] == ["P1"] * 3
+
+
 def test_full_name_keeps_both_spaces(spark):
     df = spark.createDataFrame([("Ivanov", "Ivan", None), (None, None, None), ("A", "B", "C")],
                                "last_name string, first_name string, patronymic string")

@@ -105,11 +105,6 @@ def replay(tables, preset):
             if not keys and committed:
                 bad = True
         term_rows = terminals.get(d, [])
-        attrs_t = TERMINALS.attribute_names
-        if preset == "corrected":
-            distinct = {(r["terminal_id"], *[r[a] for a in attrs_t]) for r in term_rows}
-            if max(Counter(x[0] for x in distinct).values(), default=0) > 1:
-                bad = True
         if bad:
             continue
         committed = True
@@ -192,7 +187,9 @@ def terminal_day_legacy(hist, rows, ts):
 
 def terminal_day_corrected(hist, rows, ts):
     attrs = TERMINALS.attribute_names
-    distinct = {(r["terminal_id"], *[r[a] for a in attrs]): r for r in rows}
+    distinct = {}
+    for r in sorted(rows, key=lambda r: [(r[a] is not None, r[a] or "") for a in attrs]):
+        distinct[r["terminal_id"]] = r  # of conflicting rows, the greatest
     open_rows = {h["terminal_id"]: h for h in hist if h["effective_to"] == OPEN}
     added = []
     for r in distinct.values():

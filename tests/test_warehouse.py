@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwarden.plans import jobs
+from cardwarden.plans.daily import StopRequested
 from cardwarden.plans.sql import statement, statements
+from cardwarden.plans.warehouse import Warehouse
 from tests.compare import diff, duckdb_rows, spark_rows
 
 JOB_OF = {
@@ -55,6 +57,25 @@ def test_restarted_day_equals_clean_day(spark, tables_dir):
     assert _report_rows(restarted) == _report_rows(clean)
 
 
+def test_committed_days_are_not_loaded_again(spark, tables_dir):
+    ctx = jobs.Context.of(spark, tables_dir)
+    last = ctx.days[-2]
+    before = ctx.loaded(last).committed()
+    assert [d for d in before if d <= last] == ctx.days[:-1]
+    assert ctx.loaded(last).committed() == before
+
+
+def test_stopped_run_leaves_as_many_tables_as_asked(spark, tables_dir, tmp_path):
+    ctx = jobs.Context.of(spark, tables_dir)
+    loader = ctx.loader(Warehouse(spark, str(tmp_path)))
+    for finished in (1, 4):
+        before = len(list(tmp_path.rglob("_SUCCESS")))
+        with pytest.raises(StopRequested):
+            loader.run(ctx.days[0], stop_after=finished)
+        assert len(list(tmp_path.rglob("_SUCCESS"))) == before + finished
+    assert not loader.warehouse.committed()
+
+
 def test_report_keeps_only_labelled_rows(spark, tables_dir):
     labels = jobs.transaction_event_labels(spark, tables_dir)
     report = jobs.fraud_report(spark, tables_dir)
