@@ -33,7 +33,7 @@ from cardwarden.plans import storage
 ORDER_SAMPLE = 5_000
 #: Frequent shingles kept, at most.
 ORDER_SHINGLES = 200_000
-#: Ids up to this number are sent to every executor; more are joined by a shuffle.
+#: Ids or pairs up to this number are sent to every executor; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 #: 64-bit words of the sketches of a shingle set: a coarse one for each region, a fine one for pairs.
 COARSE, FINE = 4, 16
@@ -162,23 +162,27 @@ def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, documents: Da
     pairs = (pairs.join(a, "u").join(b, "v")
              .where(_close(percent, F.col("n_u") + F.col("n_v"), F.col("fine_u"), F.col("fine_v"), FINE))
              .select("u", "v").checkpoint())
-    ids = (pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-           .join(nodes.select("node", "doc_id"), "node").checkpoint())
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    # each text goes to the first document of its pairs, and only those two columns of hashes meet
+    ends = nodes.select("node", "doc_id")
+    hubs = pairs.select(F.col("u").alias("node")).distinct().join(ends, "node").checkpoint()
+    others = (pairs.groupBy(F.col("v").alias("node")).agg(F.collect_list("u").alias("partners"))
+              .join(ends, "node").checkpoint())
+    few = pairs.count() <= BROADCAST_IDS
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches):
             found = list(hashing.shingle_sets(_encoded(batch["text"]), words))
             same = [i for i, (s, n) in enumerate(zip(found, batch["node"].to_pylist(), strict=True))
                     if _node(s) == n]  # another text may carry the same doc_id
+            at = pa.array(same, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch["node"].take(pa.array(same, pa.int64())), _lists([found[i] for i in same])],
-                ["node", "s"])
+                [batch["node"].take(at), batch["partners"].take(at), _lists([found[i] for i in same])],
+                ["node", "partners", "s"])
 
-    path = storage.scratch_folder(spark, "shingle-sets")
-    (documents.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
-     .mapInArrow(whole, "node long, s array<long>").write.parquet(path))
-    full = spark.read.parquet(path)
+    def shingles(wanted: DataFrame) -> DataFrame:
+        return (documents.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted, "doc_id")
+                .select("node", "partners", "text")
+                .mapInArrow(whole, "node long, partners array<long>, s array<long>"))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches):
@@ -189,9 +193,11 @@ def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, documents: Da
                 good.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["u", "v"]).filter(pa.array(good, pa.bool_()))
 
-    return (pairs.join(full.select(F.col("node").alias("u"), F.col("s").alias("a")), "u")
-            .join(full.select(F.col("node").alias("v"), F.col("s").alias("b")), "v")
-            .select("u", "v", "a", "b").mapInArrow(similar, "u long, v long"))
+    first = (shingles(hubs.withColumn("partners", F.array().cast("array<long>")))
+             .select(F.col("node").alias("u"), F.col("s").alias("a")))
+    second = shingles(others).select(F.explode("partners").alias("u"), F.col("node").alias("v"),
+                                     F.col("s").alias("b"))
+    return second.join(first, "u").select("u", "v", "a", "b").mapInArrow(similar, "u long, v long")
 
 
 def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
