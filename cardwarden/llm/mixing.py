@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.llm.columns import uniform
+from cardwarden.plans import storage
 
 #: A higher rate is the sum of several Poisson numbers of at most this mean.
 LARGEST_MEAN = 16
 #: A number of that mean is larger with a chance under 1e-28.
 LARGEST_COUNT = 80
+#: Rates of up to this number of sources are sent to every executor (7 MB); more are joined by a shuffle.
+BROADCAST_SOURCES = 10_000
 
 
 def smoothed_weights(documents: DataFrame, power: float, source: str = "source") -> DataFrame:
@@ -65,7 +68,10 @@ def mix_sources(documents: DataFrame, weights: DataFrame, rows: int | None = Non
     those without a ``doc_id`` go by their text. The order is random over the whole table: each
     partition holds a random part, in random order.
     """
-    rates = repetition_rates(documents, weights, rows)
+    storage.work_root(documents.sparkSession)  # names the checkpoint folder
+    rates = repetition_rates(documents, weights, rows).checkpoint()
+    if rates.count() <= BROADCAST_SOURCES:
+        rates = F.broadcast(rates)
     nested = documents.select(F.struct("*").alias("doc"))
     key = F.coalesce(F.col("doc.doc_id").cast("string"), F.col("doc.text"), F.lit(""))
     count = F.aggregate(
