@@ -37,6 +37,8 @@ ORDER_SHINGLES = 200_000
 BROADCAST_IDS = 1_000_000
 #: 64-bit words of the sketches of a shingle set: a coarse one for each region, a fine one for pairs.
 COARSE, FINE = 4, 16
+#: Sets with more shingles than a fine sketch has bits also have a wide one, of a bit or two for each.
+LONG = 64 * FINE
 
 
 def _encoded(column: pa.Array) -> list[bytes]:
@@ -58,6 +60,19 @@ def _node(shingles: np.ndarray) -> int:
     return int(hashing.mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray, words: int) -> np.ndarray:
+    """For ``64 * words`` groups of shingles, whether their number is odd."""
+    groups = (shingles >> np.uint64(7)).astype(np.int64) % (64 * words)
+    return np.packbits((np.bincount(groups, minlength=64 * words) & 1).astype(np.uint8)).view(np.uint64)
+
+
+def _apart(a: np.ndarray, b: np.ndarray) -> int:
+    """In how many bits two sketches differ, once the longer one is folded to the shorter."""
+    width = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in (a, b))
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def frequent_shingles(documents: DataFrame, words: int) -> np.ndarray:
     """Shingles of three or more documents of a bounded sample, the most frequent last."""
     share = min(1.0, ORDER_SAMPLE / max(1, documents.count()))
@@ -75,10 +90,11 @@ def frequent_shingles(documents: DataFrame, words: int) -> np.ndarray:
 
 
 def shingle_signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, node, n_shingles, prefix, fine`` for every document.
+    """``doc_id, node, n_shingles, prefix, fine, wide`` for every document.
 
     ``node`` names the shingle set; ``prefix`` holds the shingles, rare ones first, whose regions
     the document enters; ``fine`` holds for 1,024 groups of shingles whether their number is odd.
+    ``wide`` does so for as many groups as a long document has shingles, or more; others have none.
     """
     frequent = frequent_shingles(documents, words)
     order = np.argsort(frequent)
@@ -86,7 +102,7 @@ def shingle_signatures(documents: DataFrame, words: int, percent: int) -> DataFr
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches):
-            nodes, sizes, prefixes, sketches = [], [], [], []
+            nodes, sizes, prefixes, sketches, wide = [], [], [], [], []
             for s in hashing.shingle_sets(_encoded(batch["text"]), words):
                 n = len(s)
                 keep = n * (100 - percent) // 100 + 1
@@ -97,19 +113,19 @@ def shingle_signatures(documents: DataFrame, words: int, percent: int) -> DataFr
                 rare = s[common == 0]
                 if len(rare) < keep:
                     rare = s[np.lexsort((s, common))]
-                odd = np.bincount((s >> np.uint64(7)).astype(np.int64) % (64 * FINE),
-                                  minlength=64 * FINE) & 1
                 nodes.append(_node(s))
                 sizes.append(n)
                 prefixes.append(rare[:keep])
-                sketches.append(np.packbits(odd.astype(np.uint8)).view(np.uint64))
+                sketches.append(_sketch(s, FINE))
+                wide.append(_sketch(s, 1 << ((n - 1) // 64).bit_length()) if n > LONG else s[:0])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(sizes, pa.int64()), _lists(prefixes), _lists(sketches)],
-                ["doc_id", "node", "n_shingles", "prefix", "fine"])
+                 pa.array(sizes, pa.int64()), _lists(prefixes), _lists(sketches), _lists(wide)],
+                ["doc_id", "node", "n_shingles", "prefix", "fine", "wide"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        signatures, "doc_id long, node long, n_shingles long, prefix array<long>, fine array<long>")
+        signatures, "doc_id long, node long, n_shingles long, prefix array<long>, fine array<long>, "
+                    "wide array<long>")
 
 
 def _close(percent: int, n: Column, a: Column, b: Column, words: int) -> Column:
@@ -156,12 +172,23 @@ def regions(sets: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, documents: DataFrame, words: int,
               percent: int) -> DataFrame:
     """The pairs (``u``, ``v``) whose whole shingle sets are similar enough."""
-    spark = pairs.sparkSession
-    a = sets.select(F.col("node").alias("u"), F.col("n").alias("n_u"), F.col("fine").alias("fine_u"))
-    b = sets.select(F.col("node").alias("v"), F.col("n").alias("n_v"), F.col("fine").alias("fine_v"))
+    a, b = (sets.select(F.col("node").alias(end),
+                        *(F.col(c).alias(f"{c}_{end}") for c in ("n", "fine", "wide")))
+            for end in "uv")
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in hashing.slices(batches):
+            good = []
+            for n, x, y in zip(batch["n"].to_pylist(), batch["wide_u"], batch["wide_v"], strict=True):
+                both = len(x) and len(y)
+                good.append(not both or (100 + percent) * _apart(x.values.to_numpy(), y.values.to_numpy())
+                            <= (100 - percent) * n)
+            yield batch.select(["u", "v"]).filter(pa.array(good, pa.bool_()))
+
     pairs = (pairs.join(a, "u").join(b, "v")
              .where(_close(percent, F.col("n_u") + F.col("n_v"), F.col("fine_u"), F.col("fine_v"), FINE))
-             .select("u", "v").checkpoint())
+             .select("u", "v", (F.col("n_u") + F.col("n_v")).alias("n"), "wide_u", "wide_v")
+             .mapInArrow(near, "u long, v long").checkpoint())
     # each text goes to the first document of its pairs, and only those two columns of hashes meet
     ends = nodes.select("node", "doc_id")
     hubs = pairs.select(F.col("u").alias("node")).distinct().join(ends, "node").checkpoint()
@@ -221,7 +248,7 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     nodes = linkable.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     path = storage.scratch_folder(spark, "shingle-prefixes")
     (linkable.join(nodes, ["node", "doc_id"], "left_semi").dropDuplicates(["node", "doc_id"])
-     .select("node", F.col("n_shingles").alias("n"), "fine", "prefix").write.parquet(path))
+     .select("node", F.col("n_shingles").alias("n"), "fine", "wide", "prefix").write.parquet(path))
     sets = spark.read.parquet(path)
     path = storage.scratch_folder(spark, "regions")
     regions(sets).write.parquet(path)

@@ -52,6 +52,29 @@ def test_similar_documents_of_an_empty_table(documents):
     assert jaccard_join.jaccard_components(documents.limit(0)).count() == 0
 
 
+def test_long_documents_near_the_threshold(spark):
+    """Made-up long texts with more and more words changed, and others that share half of their words."""
+    base = words(5, 3000)
+    texts = []
+    for i in range(12):
+        text = list(base)
+        for at in range(0, 3000, 60 - 4 * i):
+            text[at] = f"{text[at]}{i}"
+        texts.append(text)
+    texts += [base[:1500] + words(6 + i, 1500 + 700 * i) for i in range(3)] + [base[:2500], base[:2300]]
+    sets = [{tuple(t[i:i + 4]) for i in range(len(t) - 3)} for t in texts]
+    component = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    assert 1 < len(set(component)) < len(texts)
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = jaccard_join.jaccard_components(rows, 4, 85).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == component
+
+
 def test_repeated_passages(documents):
     rows = documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     texts = {r.doc_id: (r.text or "").encode() for r in rows.collect()}
