@@ -8,7 +8,9 @@ the same place, and results for all others are induced from it.
 1. Sampled suffixes whose first 24 bytes occur once in the corpus are dropped.
 2. Around each of the others lies all text that any of its 50-byte strings can cover. The first
    document with the same surroundings owns them, and in all others that text is repeated.
-3. Where surroundings differ, as at the ends of a passage, their owners' 50-byte strings are compared.
+3. Owners are held in a map of bits, which takes some later copies for owners as well. So all text marked
+   as owned is compared once more: as a whole where a beginning has only one kind of surroundings, and
+   by its 50-byte strings where they differ, as at the ends of a passage.
 
 Spark's external sort and aggregation carry the tuples; they spill to disk when memory runs out.
 """
@@ -132,31 +134,38 @@ def _judged(batch: pa.RecordBatch, passages: Passages) -> Iterator[tuple]:
 
 
 def repeated_strings(documents: DataFrame, passages: Broadcast) -> DataFrame:
-    """``doc_id, tag, start``: 50-byte strings in owned surroundings that an earlier document has."""
+    """``doc_id, tag, start, end``: text marked as owned that an earlier document has.
+
+    Each is a 50-byte string, or whole surroundings if those of its sampled suffix are always the same.
+    """
     def strings(again: np.ndarray | None) -> DataFrame:
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in hashing.slices(batches):
-                for first, found, some, owned, _, _ in _judged(batch, passages.value):
-                    own = (some & owned & bitmaps.marked(passages.value.mixed, found.heads))[found.of_string]
-                    at, suffix = found.strings[own], found.of_string[own]
-                    keys = hashing.slice_hashes(found.sums, at, at + LENGTH)
+                for first, found, some, owned, start, end in _judged(batch, passages.value):
+                    mixed = bitmaps.marked(passages.value.mixed, found.heads)
+                    own = (some & owned & mixed)[found.of_string]
+                    at, whole = found.strings[own], np.flatnonzero(some & owned & ~mixed)
+                    suffix = np.concatenate((found.of_string[own], whole))
+                    start = np.concatenate((at, start[whole]))
+                    end = np.concatenate((at + LENGTH, end[whole]))
+                    keys = hashing.slice_hashes(found.sums, start, end)
                     if again is not None:
                         kept = bitmaps.marked(again, keys)
-                        at, suffix, keys = at[kept], suffix[kept], keys[kept]
+                        suffix, start, end, keys = suffix[kept], start[kept], end[kept], keys[kept]
                     rows = pa.array(found.text[suffix] + first)
                     yield pa.RecordBatch.from_arrays(
                         [_signed(keys), batch["doc_id"].take(rows), batch["tag"].take(rows),
-                         pa.array((at - found.begin[suffix]).astype(np.int32))],
-                        ["key", "doc_id", "tag", "start"])
+                         *(pa.array((x - found.begin[suffix]).astype(np.int32)) for x in (start, end))],
+                        ["key", "doc_id", "tag", "start", "end"])
 
-        return documents.mapInArrow(found, "key long, doc_id long, tag int, start int")
+        return documents.mapInArrow(found, "key long, doc_id long, tag int, start int, end int")
 
     path = storage.scratch_folder(documents.sparkSession, "strings")
     strings(bitmaps.repeated(strings(None), "key", BITS)).write.parquet(path)
     found = documents.sparkSession.read.parquet(path)
     owners = (found.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
               .where("owner < last").select("key", "owner"))
-    return found.join(owners, "key").where("doc_id > owner").select("doc_id", "tag", "start")
+    return found.join(owners, "key").where("doc_id > owner").select("doc_id", "tag", "start", "end")
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -175,18 +184,17 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     # one copy of the maps for each executor, whichever step reads them
     passages = documents.sparkSession.sparkContext.broadcast(find_passages(named))
     starts = (repeated_strings(named, passages).groupBy("doc_id", "tag")
-              .agg(F.collect_list("start").alias("starts")).checkpoint())
+              .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")).checkpoint())
     total = starts.agg(F.sum(F.size("starts"))).first()[0] or 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches):
             texts = [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
             edges = [np.zeros(len(t) + 2, np.int32) for t in texts]
-            for row, some in enumerate(batch["starts"]):
-                if some.is_valid:
-                    at = some.values.to_numpy() + 1
-                    np.add.at(edges[row], at, 1)
-                    np.add.at(edges[row], at + LENGTH, -1)
+            for column, step in (("starts", 1), ("ends", -1)):
+                for row, some in enumerate(batch[column]):
+                    if some.is_valid:
+                        np.add.at(edges[row], some.values.to_numpy() + 1, step)
             known = batch.set_column(0, "doc_id", batch["doc_id"].fill_null(-1))
             for first, found, some, owned, start, end in _judged(known, passages.value):
                 for i in np.flatnonzero(some & ~owned & (end - start >= LENGTH)):
@@ -206,5 +214,5 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     few = F.broadcast(starts) if total <= BROADCAST_STARTS else starts
-    return (rows.join(few, ["doc_id", "tag"], "left").select("doc_id", "text", "starts")
+    return (rows.join(few, ["doc_id", "tag"], "left").select("doc_id", "text", "starts", "ends")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -75,7 +75,9 @@ def test_long_documents_near_the_threshold(spark):
     assert [r.component_id for r in found] == component
 
 
-def test_repeated_passages(documents):
+@pytest.mark.parametrize("bits", [passage_dedup.BITS, 64])
+def test_repeated_passages(documents, bits, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "BITS", bits)  # with 64, most later copies are marked as owners
     rows = documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     texts = {r.doc_id: (r.text or "").encode() for r in rows.collect()}
     seen: set[bytes] = set()
