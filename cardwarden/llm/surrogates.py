@@ -3,7 +3,12 @@
 A surrogate is a keyed rearrangement of the entity itself: digits stay digits, vowels stay vowels,
 capitals stay capitals and each script stays what it is. The rearrangement can be undone with the
 key, so two different entities of a type never get the same surrogate, and one entity gets the same
-one in every document. Everything is built from Spark's own functions.
+one in every document. Names are rearranged word by word and numbers by their digits alone, so short
+forms of a name and other spellings of a number stay linked. Everything is built from Spark's own
+functions.
+
+A name is found after a title, and then wherever the document mentions one of its words with a capital.
+Names that never follow a title, and inflected forms of names, are not found.
 """
 
 from __future__ import annotations
@@ -17,22 +22,24 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: Titles that come before a name. The title and the name's last letter stay, and with them its gender.
 _TITLES = ("Mr", "Mrs", "Ms", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora",
            "господин", "госпожа")
-#: Words that come before a secret.
+#: Words that come before a secret, in any case.
 _SECRETS = ("password", "passwd", "token", "secret", "api_key")
 ENTITIES = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": rf"(?<=[=:\"'][ ]?)(?<=(?:{'|'.join(_SECRETS)})[ ]{{0,2}}[=:][ ]{{0,2}}[\"']?)[A-Za-z0-9_-]{{8,}}",
+    "secret": rf"(?<=[=:\"'][ ]?)(?<=(?i:{'|'.join(_SECRETS)})[ ]{{0,2}}[=:][ ]{{0,2}}[\"']?)[A-Za-z0-9_-]{{8,}}",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\d]|\.\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
              r"|(?<![\w(])\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?!\d)",
     "number": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",  # cards and accounts
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": rf"(?=\p{{Lu}})(?<=\b(?:{'|'.join(_TITLES)})\.?[ ])\p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+){{0,2}}",
+    "name": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{'|'.join(_TITLES)})\.?[ ])\p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+){{0,2}}",
 }
 PATTERN = "|".join(ENTITIES.values())
-#: A character is replaced by one of its own group.
+#: Country codes have no common length, but none begins with another one.
+_COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: A character is replaced by one of its own group. Capitals are in the same order as small letters.
 GROUPS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
-          "áàâäãéèêëíìîïóòôöõúùûü", "çñß", "ÁÀÂÄÉÈÊËÍÌÎÏÓÒÔÖÚÙÛÜ", "ÇÑ",
+          "áàâäãéèêëíìîïóòôöõúùûü", "çñß", "ÁÀÂÄÃÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜ", "ÇÑẞ",
           "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕЁИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ")
 ROUNDS = 4
 
@@ -45,7 +52,7 @@ def _number(key: Column, *parts: Column) -> Column:
 
 def _shifted(half: Column, other: Column, key: Column, turn: Column) -> Column:
     def move(char: Column, place: Column) -> Column:
-        step = _number(key, turn, other, place)
+        step = _number(key, turn, F.lower(other), place)
         return reduce(lambda rest, group: F.when(
             F.instr(F.lit(group), char) > 0,
             F.substring(F.lit(group), F.pmod(F.instr(F.lit(group), char) - 1 + step,
@@ -74,25 +81,58 @@ def _moved_address(address: Column, key: Column) -> Column:
                               for x in (F.floor(half / 256), half % 256)])
 
 
+def _moved_digits(number: Column, key: Column) -> Column:
+    """``number`` with its digits rearranged, whatever stands between them."""
+    digits = F.split(_rearranged(F.regexp_replace(number, r"\D", ""), key), "")
+    return F.array_join(F.zip_with(F.split(number, r"\d", -1), digits, lambda gap, digit: F.concat(
+        F.coalesce(gap, F.lit("")), F.coalesce(digit, F.lit("")))), "")
+
+
+def _moved_name(name: Column, key: Column) -> Column:
+    """``name`` with each word rearranged up to its last letter."""
+    def move(word: Column, gap: Column) -> Column:
+        body = F.substring(word, F.lit(1), F.length(word) - 1)
+        return F.concat(_rearranged(body, key), F.substring(word, -1, 1), F.coalesce(gap, F.lit("")))
+
+    gaps = F.regexp_extract_all(name, F.lit("[ -]"), F.lit(0))
+    return F.array_join(F.zip_with(F.split(name, "[ -]"), gaps, move), "")
+
+
 def surrogate(entity: Column, key: Column) -> Column:
-    """The replacement of one entity. Country codes, top-level domains and the last letter of a name
-    stay as they are."""
-    head = F.regexp_extract(entity, r"^\+\d{1,3}(?=\D)", 0)
-    tail = F.regexp_extract(entity, r"(?<=@[^@]{1,250})\.[A-Za-z]+$|(?<=^\p{Lu}[\p{L} -]{1,99})\p{L}$", 0)
-    body = F.substring(entity, F.length(head) + 1, F.length(entity) - F.length(head) - F.length(tail))
-    return F.when(entity.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}$"), _moved_address(entity, key)).otherwise(
-        F.concat(head, _rearranged(body, key), tail))
+    """The replacement of one entity. Country codes, top-level domains and the last letter of each word
+    of a name stay as they are."""
+    country = F.regexp_extract(entity, _COUNTRY, 0)
+    domain = F.regexp_extract(entity, r"(?<=@[^@]{1,250})\.[A-Za-z]+$", 0)
+    return (F.when(entity.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}$"), _moved_address(entity, key))
+            .when(~entity.rlike(r"[\p{L}@]"), F.concat(
+                country, _moved_digits(F.substring(entity, F.length(country) + 1, F.length(entity)), key)))
+            .when(entity.rlike(r"^\p{Lu}\p{L}+([ -]\p{Lu}\p{L}+)*$"), _moved_name(entity, key))
+            .otherwise(F.concat(_rearranged(
+                F.substring(entity, F.lit(1), F.length(entity) - F.length(domain)), key), domain)))
 
 
 def _may_hold_entities(text: Column) -> Column:
     """False for texts that surely hold none: plain searches, much cheaper than the patterns."""
-    return reduce(lambda some, word: some | text.contains(word), _TITLES + _SECRETS,
-                  text.rlike("[0-9@]"))
+    return reduce(lambda some, word: some | F.lower(text).contains(word), _SECRETS,
+                  text.rlike("[0-9@]") | _may_hold_names(text))
+
+
+def _may_hold_names(text: Column) -> Column:
+    return reduce(lambda some, word: some | text.contains(word), _TITLES, F.lit(False))
+
+
+def _pattern(text: Column) -> Column:
+    """What to look for in ``text``: all entities, and the words of its own names without a title."""
+    names = F.when(_may_hold_names(text), F.regexp_extract_all(text, F.lit(ENTITIES["name"]), F.lit(0)))
+    words = F.array_join(F.array_distinct(F.split(F.array_join(names, " "), "[ -]")), "|")
+    word = F.concat(F.lit(r"(?=\p{Lu})(?iu:"), words, F.lit(r")(?!\p{L})"))
+    mention = F.concat(F.lit(rf"{PATTERN}|(?<!\p{{L}})"), word, F.lit("(?:[ -]"), word, F.lit(")*"))
+    return F.when(F.length(words) > 0, mention).otherwise(PATTERN)
 
 
 def find_entities(text: Column) -> Column:
     """The personal data in ``text``, in order; null for a null text."""
-    return F.when(_may_hold_entities(text), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))).otherwise(
+    return F.when(_may_hold_entities(text), F.regexp_extract_all(text, _pattern(text), F.lit(0))).otherwise(
         F.when(text.isNotNull(), F.array().cast("array<string>")))
 
 
@@ -104,7 +144,7 @@ def replace_personal_data(documents: DataFrame, key: str, count: str | None = No
     secret: whoever has it can undo the replacement.
     """
     found = F.col("found")
-    parts = F.split(F.col("doc.text"), PATTERN, -1)
+    parts = F.split(F.col("doc.text"), _pattern(F.col("doc.text")), -1)
     joined = F.array_join(F.zip_with(
         parts, F.transform(found, lambda e: surrogate(e, F.lit(key))),
         lambda part, new: F.concat(part, F.coalesce(new, F.lit("")))), "")

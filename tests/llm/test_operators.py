@@ -168,6 +168,24 @@ def test_personal_data(spark):
     assert surrogates.surrogate_collisions(rows, "key").count() == 0
 
 
+def test_mentions_of_one_entity_stay_linked(spark):
+    # invented people, numbers and secrets
+    texts = ["Mr John Smith came. Smith said so, and SMITH-John left the smithy to Smithers.",
+             "Mr Smith, господин Петров: Петров", "Call +1 (212) 555-0100, +12125550100 or 212-555-0100.",
+             'TOKEN = "9233A8ECF7C5B09F" Password: hunter2hunter2']
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    new = [r.text for r in surrogates.replace_personal_data(rows, "key").collect()]
+    first, last = new[0].split()[1], new[0].split()[2]
+    assert new[0] == (f"Mr {first} {last} came. {last} said so, and {last.upper()}-{first} left the smithy "
+                      "to Smithers.") and "Smith " not in new[0] and "John" not in new[0]
+    russian = new[1].split()[-1]
+    assert new[1] == f"Mr {last}, господин {russian}: {russian}" and russian != "Петров"
+    numbers = ["".join(filter(str.isdigit, n))[-10:] for n in new[2][5:].replace(" or", ",").split(", ")]
+    assert len(numbers) == 3 and len(set(numbers)) == 1 and numbers[0] != "2125550100"
+    assert "9233A8ECF7C5B09F" not in new[3] and "hunter2" not in new[3]
+    assert surrogates.surrogate_collisions(rows, "key").count() == 0
+
+
 def test_lexicon_catches_misspellings_and_spares_quotations():
     lexicon = toxicity.Lexicon({"blarghead": 0.9}, {"snurf": 0.8}, {"blurghead"})  # invented insults
     assert lexicon.score("you blarghed") == lexicon.score("you blargheadd") > 0.5
