@@ -40,7 +40,10 @@ REPORTING = frozenset(("said says called calls quoted quote wrote writes word te
 
 
 class Lexicon:
-    """A trie of terms with the share of toxic documents among those that use them."""
+    """A trie of terms with the share of toxic documents among those that use them.
+
+    ``words`` may hold words that a stem covers, so that their misspellings are caught as well.
+    """
 
     END, STEM = "end", "stem"
 
@@ -58,6 +61,11 @@ class Lexicon:
         halves = [(w[:len(w) // 2], w[len(w) // 2:]) for w in words if len(w) >= FUZZY_LENGTH]
         starts = {re.escape(a) for a, _ in halves} | {re.escape(w) for w in (*stems, *words)}
         ends = {re.escape(b) for _, b in halves}
+        # for a stem, the second half may have moved by one place and anything may follow
+        for stem in stems:
+            if len(stem) >= FUZZY_LENGTH:
+                half = len(stem) // 2
+                starts |= {re.escape(stem[:half]), f".{{{half - 1},{half + 1}}}{re.escape(stem[half:])}"}
         self.candidate = re.compile(
             f"(?:{'|'.join(sorted(starts))})|.*(?:{'|'.join(sorted(ends)) or '(?!)'})$") if starts else None
         self.harmless: set[str] = set()
@@ -81,7 +89,9 @@ class Lexicon:
     def _walk(self, node: dict, word: str, row: list[int], depth: int) -> float:
         """The best term below ``node`` within one edit; ``row`` is the automaton's state: the edits
         between the path so far and each beginning of ``word``."""
-        best = node.get(self.END, 0.0) if row[-1] <= 1 and depth >= FUZZY_LENGTH else 0.0
+        best = 0.0
+        if depth >= FUZZY_LENGTH:  # some beginning of the word is within one edit, or the walk had ended
+            best = max(node.get(self.STEM, 0.0), node.get(self.END, 0.0) if row[-1] <= 1 else 0.0)
         for char, child in node.items():
             if len(char) > 1:
                 continue
@@ -170,6 +180,14 @@ def learn_lexicon(texts: DataFrame) -> Lexicon:
     stems = {t: w for t, w in stems.items() if not any(t[:n] in stems for n in STEM_LENGTHS if n < len(t))}
     words = {t: w for t, w in words.items() if not any(t[:n] in stems for n in STEM_LENGTHS)}
     words = dict(list(words.items())[:LEXICON_TERMS])
+    # the words behind each stem, rare ones too, for their misspellings
+    covered = (counts.where(F.substring("term", 1, STEM_LENGTHS[0]).isin([t[:STEM_LENGTHS[0]] for t in stems]))
+               .where("toxic > 4 * clean AND term NOT LIKE '%*'").orderBy(F.desc("toxic"), "term")
+               .limit(20 * LEXICON_TERMS).collect())
+    for r in covered:
+        stem = next((r.term[:n] for n in STEM_LENGTHS if r.term[:n] in stems), None)
+        if stem and len(r.term) >= FUZZY_LENGTH:
+            words[r.term] = stems[stem]
     lexicon = Lexicon(words, stems)
 
     def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -190,5 +190,17 @@ def test_lexicon_catches_misspellings_and_spares_quotations():
     lexicon = toxicity.Lexicon({"blarghead": 0.9}, {"snurf": 0.8}, {"blurghead"})  # invented insults
     assert lexicon.score("you blarghed") == lexicon.score("you blargheadd") > 0.5
     assert lexicon.score("snurfling") == pytest.approx(0.8)
+    assert all(lexicon.score(w) == pytest.approx(0.48) for w in ("snorfling", "snrfling", "snuurfling", "znurfed"))
     assert lexicon.score("a blurghead") == lexicon.score("") == 0
     assert lexicon.score('he wrote "blarghead" there') < 0.3
+
+
+def test_misspelled_words_of_a_learnt_stem(spark):
+    # invented insults with many endings, in made-up texts
+    endings = ["", "ed", "ing", "ish", "er", "ers", "able", "y"]
+    rows = [(f"{' '.join(words(i, 12))} {'fine' if i % 4 else 'grobnal' + endings[i // 4 % 8]}", int(i % 4 == 0))
+            for i in range(400)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert lexicon.score("grobnaling") > 0.9
+    assert lexicon.score("gobnaled") > 0.3 and lexicon.score("grubnaled") > 0.3
+    assert lexicon.score("gardening") == 0
