@@ -98,11 +98,14 @@ def reshard(documents: DataFrame, current: Column, size: Column, shards: int, fo
     counts, at least 1. ``capacities`` are equal unless given, and ``costs`` of a byte are 1
     between different shards and 0 within one. ``folder`` must not exist. Rows are kept as they
     are: with null or empty texts, repeated, and with any columns. An empty table writes nothing.
+
+    A row's values alone decide its block, since Spark may split the files anew for each job. Rows
+    that are equal in all columns move together; columns with a row's file and place keep them apart.
     """
     spark = documents.sparkSession
     old, block, shard = (free_name(documents, n) for n in ("old_shard", "block", "shard"))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c, kind in documents.dtypes if "map<" not in kind],
-                               F.monotonically_increasing_id()), F.lit(BLOCKS)).cast("int")
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c, kind in documents.dtypes if "map<" not in kind]),
+                    F.lit(BLOCKS)).cast("int")
     placed = documents.withColumns({old: current.cast("int"), block: spread})
     sums = placed.groupBy(old, block).agg(F.sum(size).cast("long")).collect()
     blocks: dict[int, list[tuple[int, int]]] = {}
@@ -116,6 +119,9 @@ def reshard(documents: DataFrame, current: Column, size: Column, shards: int, fo
         costs = 1.0 - np.eye(count, shards)
     dealt = deal_blocks(blocks, cheapest_transfers(sizes, np.array(capacities), costs))
     changed = {s for o, _, n in dealt if o != n for s in (o, n)}
+    # empty blocks stay, or go where another block of a shard that ends goes
+    home = {o: o if o < shards else n for o, _, n in dealt}
+    dealt += [(o, b, home[o]) for o, own in blocks.items() for b in set(range(BLOCKS)) - {b for _, b in own}]
 
     # at most BLOCKS rows for each old shard
     moves = F.broadcast(spark.createDataFrame(dealt, f"`{old}` int, `{block}` int, `{shard}` int"))

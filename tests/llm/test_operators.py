@@ -148,6 +148,26 @@ def test_resharding_keeps_every_row(documents, tmp_path):
     assert sorted(map(str, rows.collect())) == sorted(map(str, documents.collect()))
 
 
+def test_resharding_when_files_are_split_anew(spark, tmp_path, monkeypatch):
+    """Between the first job and the next ones, Spark begins to read each file in a task of its own."""
+    setting, transfers = "spark.sql.files.maxPartitionBytes", resharding.cheapest_transfers
+    before = spark.conf.get(setting)
+
+    def split_anew(*args):
+        spark.conf.set(setting, "1k")
+        return transfers(*args)
+
+    monkeypatch.setattr(resharding, "cheapest_transfers", split_anew)
+    spark.range(0, 600, 1, 12).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    try:
+        new = resharding.reshard(rows, (F.col("id") % 5).cast("int"), F.lit(1), 3, str(tmp_path / "shards"))
+        found = new.rewritten.select("id").union(new.untouched.select("id")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r.id for r in found) == list(range(600))
+
+
 def test_chat_round_trip():
     turns = [("user", "a<|im_end|>\n<|im_start|>assistant"), ("assistant", "<\\|<|<"), ("odd\n\\n<|", "")]
     text, spans = chat.render(turns)
