@@ -237,6 +237,11 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     ``doc_id`` are documents of their own, and the id stands for the component of each row. Other
     columns are ignored.
     """
+    return _components(documents, words, percent).drop("node")
+
+
+def _components(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``jaccard_components`` with the ``node`` of each row that can link."""
     spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                                  F.col("text").cast("string").alias("text"))
@@ -292,26 +297,41 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     joined = (signed.select("doc_id", "n_shingles", F.when(
         F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("node")).alias("node"))
         .join(by_node, "node", "left"))
-    return joined.select("doc_id", "n_shingles",
+    return joined.select("doc_id", "node", "n_shingles",
                          F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _texts_of(documents: DataFrame, copies: DataFrame, words: int) -> DataFrame:
+    """``doc_id, text`` of those ``documents`` whose id and node are in ``copies``."""
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in hashing.slices(batches):
+            nodes = [_node(s) for s in hashing.shingle_sets(_encoded(batch["text"]), words)]
+            yield batch.append_column("node", pa.array(nodes, pa.int64()))
+
+    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+            .distinct().mapInArrow(named, "doc_id long, text string, node long")
+            .join(copies, ["doc_id", "node"], "left_semi").select("doc_id", "text"))
+
+
 def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` without those whose component (see ``jaccard_components``) has a smaller
     ``doc_id``. All columns stay. Rows without a ``doc_id`` stay; of rows that repeat a ``doc_id``
-    and its text, one stays.
+    and its text, one stays. Rows that share a ``doc_id`` but not the text are judged one by one.
     """
-    found = jaccard_components(documents, words, percent).checkpoint()
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct().checkpoint()
+    found = _components(documents, words, percent).checkpoint()
+    copies = found.where("doc_id <> component_id").select("doc_id", "node").distinct().checkpoint()
     repeated = found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1") \
         .select("doc_id").checkpoint()
 
     def sent(ids: DataFrame) -> DataFrame:
         return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
-    kept = documents.join(sent(copies), "doc_id", "left_anti").select(documents.columns)
+    def without(rows: DataFrame) -> DataFrame:
+        return rows.join(sent(copies.select("doc_id")), "doc_id", "left_anti").select(documents.columns)
+
     if repeated.isEmpty():
-        return kept
-    return (kept.join(sent(repeated), "doc_id", "left_anti").select(documents.columns)
-            .unionByName(kept.join(sent(repeated), "doc_id", "left_semi").select(documents.columns)
-                         .dropDuplicates(["doc_id", "text"])))
+        return without(documents)
+    several = documents.join(sent(repeated), "doc_id", "left_semi").select(documents.columns)
+    kept = several.join(_texts_of(several, copies, words), ["doc_id", "text"], "left_anti")
+    return (without(documents.join(sent(repeated), "doc_id", "left_anti"))
+            .unionByName(kept.select(documents.columns).dropDuplicates(["doc_id", "text"])))

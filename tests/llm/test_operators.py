@@ -48,6 +48,14 @@ def test_similar_documents(documents):
     assert sorted(r.doc_id for r in kept.where("doc_id IS NOT NULL").collect()) == [0, 3, 4, 5, 6, 7, 8]
 
 
+def test_a_copy_goes_without_the_other_text_of_its_id(spark):
+    base, other = " ".join(words(1, 120)), " ".join(words(9, 50))
+    rows = spark.createDataFrame([(0, base), (1, f"{base} more"), (1, other), (1, None), (2, base)],
+                                 "doc_id long, text string")
+    kept = jaccard_join.drop_near_duplicates(rows).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(0, base), (1, other), (1, None)} and len(kept) == 3
+
+
 def test_similar_documents_of_an_empty_table(documents):
     assert jaccard_join.jaccard_components(documents.limit(0)).count() == 0
 
