@@ -6,6 +6,8 @@ the other tables, and works on whole tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from cardwarden.llm import (
     resharding,
     surrogates,
     toxicity,
+    window_packing,
 )
 from cardwarden.plans import storage
 
@@ -27,6 +30,12 @@ SHARDS = 16
 KEY_SETTING = "spark.cardwarden.surrogateKey"
 #: Weights of sources in a mixture are their numbers of rows to this power.
 MIXING_POWER = 0.5
+#: Files of the folder named by TOKENIZER_DIR.
+BYTE_ENCODER = "byte_bpe_50k.json"
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +107,11 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 50 bytes or more that an earlier one has."""
     return (passage_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def token_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of each document lie in sequences of 1,024."""
+    pieces = window_packing.token_pieces(_table(spark, folder, "documents"), _tokenizer(BYTE_ENCODER))
+    digests = pieces.select("doc_id", "start", F.col("length").cast("long").alias("length"),
+                            F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return window_packing.pack_pieces(digests)
