@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from cardwarden.llm import (
     embedding_dedup,
     jaccard_join,
+    lexical_search,
     mixing,
     neighbours,
     packing,
     passage_dedup,
     resharding,
     surrogates,
+    token_alignment,
     toxicity,
     window_packing,
 )
@@ -32,6 +34,7 @@ KEY_SETTING = "spark.cardwarden.surrogateKey"
 MIXING_POWER = 0.5
 #: Files of the folder named by TOKENIZER_DIR.
 BYTE_ENCODER = "byte_bpe_50k.json"
+PIECE_ENCODER = "piece_bpe_32k.model"
 
 
 def _tokenizer(name: str) -> str:
@@ -115,3 +118,16 @@ def token_windows(spark: SparkSession, folder: str) -> DataFrame:
     digests = pieces.select("doc_id", "start", F.col("length").cast("long").alias("length"),
                             F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return window_packing.pack_pieces(digests)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two encoders meet in each document, and how common these meetings are."""
+    found = token_alignment.align_tokens(_table(spark, folder, "documents"), _tokenizer(BYTE_ENCODER),
+                                         _tokenizer(PIECE_ENCODER))
+    return found.withColumn("groups_sha256", F.when(F.col("n_a") == 0, "").otherwise(
+        F.sha2("groups", 256))).drop("groups")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents whose terms fit each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

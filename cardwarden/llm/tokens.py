@@ -1,4 +1,4 @@
-"""Byte-level encoders, read from their public JSON files, for use inside tasks."""
+"""Encoders read from their public files, for use inside tasks."""
 
 from __future__ import annotations
 
@@ -7,11 +7,14 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
 #: How byte-level encoders cut text before they merge bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Stands for a space in the names of pieces.
+SPACE = "\u2581"
 #: Runs without a split of this many characters take the merging time of their squared length.
 LONG_RUN = re.compile(r"\S{5000}|\s{5000}")
 
@@ -58,3 +61,34 @@ class ByteEncoder:
 @lru_cache(maxsize=2)
 def byte_encoder(path: str) -> ByteEncoder:
     return ByteEncoder(path)
+
+
+class PieceEncoder:
+    """A sentence-piece model, which reads every text with a space before it."""
+
+    def __init__(self, path: str):
+        self._model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.size = self._model.get_piece_size()
+        names = self._model.id_to_piece(list(range(self.size)))
+        if any(SPACE in name.lstrip(SPACE) for name in names):
+            raise ValueError(f"{path} has pieces that go on after a space")
+        self._space = self._model.piece_to_id(SPACE)
+        self.bytes = [self._of(i, name) for i, name in enumerate(names)]
+
+    def _of(self, i: int, name: str) -> bytes:
+        if self._model.is_byte(i):
+            return bytes([int(name[3:5], 16)])  # <0xHH>
+        if self._model.is_control(i) or self._model.is_unknown(i):
+            return b""
+        return name.replace(SPACE, " ").encode()
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of ``text``, which begins with a space: the one that the model adds."""
+        if text == " ":
+            return np.array([self._space], np.int64)
+        return np.array(self._model.encode(text[1:], num_threads=1), np.int64)
+
+
+@lru_cache(maxsize=2)
+def piece_encoder(path: str) -> PieceEncoder:
+    return PieceEncoder(path)
