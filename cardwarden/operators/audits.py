@@ -6,7 +6,7 @@ run days come from ``snap_dt`` or from the date stamped in ``file_name``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.expressions import change_time, file_day, ts_literal
@@ -102,8 +102,8 @@ def history_breaks(dims: dict[str, DataFrame]) -> DataFrame:
 def skipped_changes(source_tables: dict[str, DataFrame], watermarks_by_day: DataFrame
                     ) -> DataFrame:
     """(run_day, source, key_value, change_time) for rows that differ from the previous
-    day's snapshot but whose change time is not after the watermark left by the previous
-    day's run, so the incremental load never picks them up.
+    day's snapshot but whose change time is not after the watermark left by the last run before
+    the day, so the incremental load never picks them up.
 
     ``watermarks_by_day`` has (run_day, source, last_update_dttm): the watermark after
     each run day. Each snapshot is joined to the previous day's on (key, day + 1).
@@ -114,10 +114,12 @@ def skipped_changes(source_tables: dict[str, DataFrame], watermarks_by_day: Data
     changed = parts[0]
     for p in parts[1:]:
         changed = changed.unionByName(p)
-    wm = watermarks_by_day.select(F.date_add("run_day", 1).alias("run_day"), "source",
+    following = F.lead("run_day").over(Window.partitionBy("source").orderBy("run_day"))
+    wm = watermarks_by_day.select("source", F.col("run_day").alias("_after"), following.alias("_through"),
                                   F.col("last_update_dttm").alias("_wm"))
-    return (changed.join(wm, ["run_day", "source"], "inner")
-            .where(F.col("change_time") <= F.col("_wm"))
+    in_force = (F.col("run_day") > F.col("_after")) & (
+        F.col("_through").isNull() | (F.col("run_day") <= F.col("_through")))
+    return (changed.join(wm, "source").where(in_force & (F.col("change_time") <= F.col("_wm")))
             .select("run_day", "source", "key_value", "change_time"))
 
 

@@ -4,14 +4,18 @@ the watermarks, as one all-or-nothing run.
 A run for day D reads the state the committed runs before D left, builds every new
 table from it and writes them into D's attempt folders (see ``warehouse``). Independent
 writes are submitted from a small thread pool so Spark can schedule them side by side.
-The watermark table is written last and commits the run.
+The watermark table is written last. Then one commit switches readers to the new state, and
+the dropped files that the run has consumed move to the archive.
 """
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +28,6 @@ from cardwarden.operators.incremental import (
     filter_new_blacklist,
     quarantined_transactions,
     source_watermark_values,
-    tag_transaction_rows,
     valid_transactions,
     watermark_advance,
 )
@@ -35,7 +38,8 @@ from cardwarden.operators.rules import (
     report_rows,
 )
 from cardwarden.operators.sequence import card_sequences, report_sequences
-from cardwarden.plans.warehouse import Run, State, Warehouse
+from cardwarden.plans import storage
+from cardwarden.plans.warehouse import Draft, Run, State, Warehouse
 from cardwarden.schemas import (
     ACCOUNTS,
     CARDS,
@@ -130,15 +134,23 @@ class DailyLoad:
             with_report: bool = True) -> Run:
         """Load day ``day`` and commit it. Returns the committed run.
 
-        ``stop_after`` makes the writes follow one another and stops the run after that many,
-        leaving an unfinished attempt behind, as a crash would. ``with_report=False`` leaves out
-        the fraud report, which no later day needs.
+        If the day was loaded before, tables whose input is still the same are taken over. ``stop_after``
+        makes the writes follow one another and stops the run after that many, leaving an unfinished
+        attempt behind, as a crash would. The commit and each archived file count as writes too.
+        ``with_report=False`` leaves out the fraud report, which no later day needs.
         """
         report_ts = report_ts or dt.datetime.now().replace(microsecond=0)
-        prev = self.warehouse.state_before(day)
-        run = self.warehouse.begin(day)
-        tagged = tag_transaction_rows(self.sources.transactions(day))
-        valid = valid_transactions(tagged)
+        prev, old = self.warehouse.state_before(day), self.warehouse.committed().get(day)
+        inputs, attempt = self.sources.fingerprint(day), storage.new_attempt_id()
+        files = self.sources.consumed(day, attempt)
+        tables: dict[str, str] = {}
+        same_file = old is not None and not old.removed and _equal(old.inputs, inputs, "transaction_drops")
+        if same_file:
+            tables |= {t: old.tables[t] for t in ("facts/transactions", "quarantine/transactions")}
+            tagged, valid = None, State(self.spark, [old]).facts()
+        else:
+            tagged = self.sources.tagged_transactions(day)
+            valid = valid_transactions(tagged)
         term_rows = self.sources.terminals(day)
         # The run time and the input checks are independent small jobs: run them side by side.
         with ThreadPoolExecutor(max_workers=2) as pool:
@@ -151,7 +163,15 @@ class DailyLoad:
             if checked is not None:
                 checked.result()
 
-        writes: list[tuple[str, DataFrame, str]] = []
+        basis = _digest(self.preset, run_ts, sorted((s, v) for s, v in wm.items() if s != "transactions"),
+                        sorted((t, v) for t, v in inputs.items() if t != "transaction_drops"),
+                        sorted((t, p) for t, p in prev.latest.tables.items() if t.startswith("dims/"))
+                        if prev.latest else [])
+        kept = ("dims/", "facts/blacklist", "quarantine/terminals")
+        same_histories = old is not None and not old.removed and old.basis == basis
+        if same_histories:
+            tables |= {t: p for t, p in old.tables.items() if t.startswith(kept)}
+        writes: list[tuple[str, DataFrame]] = []
         deltas = {}
         for spec in SOURCE_DIMENSIONS:
             snap = self.sources.snapshot(spec, day)
@@ -159,19 +179,17 @@ class DailyLoad:
             deltas[spec.name] = delta
             hist = prev.dim(spec) if not prev.empty else H.empty_history(self.spark, spec)
             new = H.apply_source_day(hist, snap, delta, spec, run_ts, self.preset)
-            writes.append((f"dims/{spec.name}", new, run.path("dims", spec.name)))
+            writes.append((f"dims/{spec.name}", new))
         term_hist = prev.dim(TERMINALS) if not prev.empty else H.empty_history(self.spark, TERMINALS)
-        writes.append(("dims/terminals",
-                       H.apply_terminal_snapshot(term_hist, term_rows, TERMINALS, run_ts, self.preset),
-                       run.path("dims", "terminals")))
-        writes.append(("facts/transactions", valid, run.path("facts", "transactions")))
-        writes.append(("quarantine/transactions", quarantined_transactions(tagged),
-                       run.path("quarantine", "transactions")))
-        writes.append(("quarantine/terminals", H.snapshot_conflicts(term_rows, TERMINALS),
-                       run.path("quarantine", "terminals")))
         new_blacklist = filter_new_blacklist(self.sources.blacklist(day), wm.get("blacklist"))
-        writes.append(("facts/blacklist", blacklist_facts(new_blacklist),
-                       run.path("facts", "blacklist")))
+        writes += [
+            ("dims/terminals",
+             H.apply_terminal_snapshot(term_hist, term_rows, TERMINALS, run_ts, self.preset)),
+            ("facts/transactions", valid),
+            ("quarantine/transactions", tagged and quarantined_transactions(tagged)),
+            ("quarantine/terminals", H.snapshot_conflicts(term_rows, TERMINALS)),
+            ("facts/blacklist", blacklist_facts(new_blacklist)),
+        ]
 
         done = 0
 
@@ -183,23 +201,47 @@ class DailyLoad:
             if stop_after is not None and done >= stop_after:
                 raise StopRequested(f"stopped after writing {name}")
 
-        self._write_all(writes, record, 1 if stop_after is not None else self.parallel_writes)
+        def place(table: str) -> str:
+            tables[table] = self.warehouse.new_folder(table, day, attempt)
+            return tables[table]
 
+        self._write_all([(t, df, place(t)) for t, df in writes if t not in tables], record,
+                        1 if stop_after is not None else self.parallel_writes)
+
+        run = Run(day, attempt, run_ts, tables, inputs, basis, files)
         staged = source_watermark_values(deltas, new_blacklist, valid)
         # The five new watermark values are computed while the report is written; the
-        # watermark table itself is written last, from those values, and commits the run.
+        # watermark table itself is written last, from those values.
         with ThreadPoolExecutor(max_workers=1) as pool:
             marks = pool.submit(lambda: watermark_advance(prev.watermarks(), staged).collect())
             if with_report:
-                state = State(self.spark, prev.runs, pending=run)
-                build_report(state, run_ts, report_ts, self.preset).write.parquet(run.path("report", ""))
+                self._write_report(State(self.spark, prev.runs, pending=run), run, report_ts)
                 record("report")
             rows = marks.result()
-        self.spark.createDataFrame(rows, WATERMARK_SCHEMA).coalesce(1) \
-            .write.parquet(run.path("watermarks", ""))
+        self.spark.createDataFrame(rows, WATERMARK_SCHEMA).coalesce(1).write.parquet(place("watermarks"))
         record("watermarks")
+        self.warehouse.commit([run])
+        record("commit")
+        if not isinstance(self.warehouse, Draft):
+            self.sources.settle([run], record)
         return run
 
+    def _write_report(self, state: State, run: Run, report_ts: dt.datetime) -> None:
+        path = self.warehouse.new_folder("report", run.day, storage.new_attempt_id())
+        build_report(state, run.run_ts, report_ts, self.preset).write.parquet(path)
+        run.tables["report"] = path
+
+    def refresh_report(self, day: dt.date, report_ts: dt.datetime) -> DataFrame:
+        """Build the report of the last run up to ``day`` anew and switch readers to it. Returns the stored
+        report. Until then they see the one before in full."""
+        state = self.warehouse.state_after(day)
+        if state.empty:
+            raise EmptyBatchError(f"nothing was loaded up to {day}")
+        run = replace(state.latest, tables=dict(state.latest.tables))
+        self._write_report(state, run, report_ts)
+        self.warehouse.commit([run])
+        return self.warehouse.state_after(day).report()
+
     def _write_all(self, writes: list[tuple[str, DataFrame, str]],
                    record: Callable[[str], None], at_once: int) -> None:
         if at_once <= 1:
@@ -214,23 +256,56 @@ class DailyLoad:
                 record(name)
 
     def run_through(self, last_day: dt.date, report_ts: dt.datetime | None = None,
-                    days: list[dt.date] | None = None, with_report: bool = True) -> Warehouse:
-        """Run every day up to ``last_day`` that has no committed run yet, in order,
-        and then those after it, which build on it. Only the last day gets a fraud report, and none
-        if ``with_report`` is False. A day without any valid transaction commits nothing and is
-        reported in ``self.failed_days``. A day whose input would corrupt a history ends the
-        replay with an error that names it, since later days would lack its transactions."""
-        days = [d for d in (days or self.sources.run_days()) if d <= last_day]
+                    with_report: bool = True) -> Warehouse:
+        """Bring the warehouse up to ``last_day``: load every day that is new or whose input has changed, in
+        order, and all days after a changed one, which build on it.
+
+        New days commit one by one. If a loaded day changes, it and all later ones switch together,
+        so readers see either the old state or the new one in full. Only the last day gets a fraud
+        report, and none if ``with_report`` is False. A new day without any valid transaction commits nothing
+        and is reported in ``self.failed_days``. A day whose input would corrupt a history, or a loaded day
+        that loses its last valid transaction, ends the replay with an error that names it.
+        """
         committed = self.warehouse.committed()
-        outdated = False
-        for d in days:
-            if d in committed and not outdated:
+        self.sources.settle(list(committed.values()))  # of a load that stopped after its commit
+        outdated = set(self.sources.outdated_days(committed, last_day))
+        if not outdated:
+            return self.warehouse
+        first, behind = min(outdated), False
+        loader = self
+        if any(d >= first for d in committed):
+            loader = replace_warehouse(self, Draft(self.warehouse))
+        for d in sorted(outdated | {d for d in committed if d > first}):
+            if d not in outdated and not behind:
                 continue
             try:
-                self.run(d, report_ts, with_report=with_report and d == days[-1])
-                outdated = True
+                loader.run(d, report_ts, with_report=False)
+                behind = True
             except EmptyBatchError as err:
+                if d in committed:
+                    raise
                 self.failed_days[d] = str(err)
             except InvalidBatchError as err:
                 raise InvalidBatchError(f"the load of {d} was refused: {err}") from err
+        if behind and with_report:
+            last = max(loader.warehouse.committed())
+            loader.refresh_report(last, report_ts or dt.datetime.now().replace(microsecond=0))
+        if isinstance(loader.warehouse, Draft):
+            loader.warehouse.publish()
+            self.sources.settle(list(self.warehouse.committed().values()))
         return self.warehouse
+
+
+def replace_warehouse(loader: DailyLoad, warehouse: Warehouse) -> DailyLoad:
+    """The same load into another warehouse."""
+    other = copy.copy(loader)
+    other.warehouse = warehouse
+    return other
+
+
+def _equal(old: dict[str, str], new: dict[str, str], table: str) -> bool:
+    return table in old and old[table] == new.get(table)
+
+
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()

@@ -62,7 +62,6 @@ from cardwarden.plans.daily import (
     EmptyBatchError,
     InvalidBatchError,
     StopRequested,
-    build_report,
     labelled_legacy,
 )
 from cardwarden.plans.warehouse import State, Warehouse
@@ -72,20 +71,22 @@ from cardwarden.schemas import (
     CLIENTS,
     FACT_TRANSACTION_SCHEMA,
     NO_DATA,
-    REPORT_SCHEMA,
     SOURCE_SCHEMAS,
     TERMINALS,
     DimensionSpec,
 )
 from cardwarden.session import configure
-from cardwarden.sinks.tables import VersionedTable, append_batch, read_batches
+from cardwarden.sinks.tables import append_batch, read_batches
 from cardwarden.sources.tables import BankSources
 
 
 def _code_digest() -> str:
+    """Changes when code that a warehouse depends on does."""
     h = hashlib.sha1()
-    for p in sorted(Path(__file__).resolve().parents[1].rglob("*.py")):
-        h.update(p.read_bytes())
+    package = Path(__file__).resolve().parents[1]
+    for part in ("functions", "operators", "plans", "sources", "schemas.py"):
+        for p in sorted((package / part).rglob("*.py")) if (package / part).is_dir() else [package / part]:
+            h.update(p.read_bytes())
     return h.hexdigest()[:12]
 
 
@@ -103,54 +104,62 @@ class Context:
         self.spark = spark
         self.sources = BankSources(spark, tables_dir)
         self.preset = preset
-        paths = [f"{self.sources.root}/{name}.parquet" for name in SOURCE_SCHEMAS]
-        sig = hashlib.sha1((storage.signature(spark, paths) + _CODE).encode()).hexdigest()[:16]
-        self.root = f"{storage.work_root(spark)}/{WAREHOUSE_FOLDER}/{preset}-{sig}"
+        name = hashlib.sha1((self.sources.root + _CODE).encode()).hexdigest()[:16]
+        self.root = f"{storage.work_root(spark)}/{WAREHOUSE_FOLDER}/{preset}-{name}"
         self.warehouse = Warehouse(spark, self.root)
-        self._days: list[dt.date] | None = None
-        self._run_ts: dict[dt.date, dt.datetime] = {}
+        self._seen = ""
+        self._days: list[dt.date] = []
+        self._loaded: dt.date | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, tables_dir: str, preset: str = H.LEGACY) -> Context:
         key = (id(spark), tables_dir, preset)
         if key not in _CONTEXTS:
             _CONTEXTS[key] = cls(spark, tables_dir, preset)
+        _CONTEXTS[key].notice_changes()
         return _CONTEXTS[key]
 
+    def notice_changes(self) -> None:
+        """Look for new and changed days if a file of the tables has changed."""
+        seen = self.sources.signature()
+        if seen != self._seen:
+            self._days, self._loaded, self._seen = self.sources.run_days(), None, seen
+
     @property
     def days(self) -> list[dt.date]:
-        if self._days is None:
-            self._days = self.sources.run_days()
         return self._days
 
     def day(self, day: dt.date | None) -> dt.date:
         return day or self.days[-1]
 
-    def loader(self, warehouse: Warehouse | None = None) -> DailyLoad:
-        return DailyLoad(self.spark, self.sources, warehouse or self.warehouse, self.preset)
+    def loader(self, warehouse: Warehouse | None = None, sources: BankSources | None = None) -> DailyLoad:
+        return DailyLoad(self.spark, sources or self.sources, warehouse or self.warehouse, self.preset)
 
     def loaded(self, through: dt.date) -> Warehouse:
         """The shared warehouse with every run day up to ``through`` committed."""
-        if any(d <= through for d in self.days):
-            self.loader().run_through(through, days=self.days, with_report=False)
+        if any(d <= through for d in self.days) and (self._loaded is None or self._loaded < through):
+            self.loader().run_through(through, with_report=False)
+            self._loaded = through
         return self.warehouse
 
+    def fork(self, before: dt.date, purpose: str) -> Warehouse:
+        """A warehouse of its own that starts from the shared one's state before a day."""
+        prev = before - dt.timedelta(days=1)
+        return Warehouse(self.spark, storage.scratch_folder(self.spark, purpose), parent=self.loaded(prev),
+                         parent_through=prev)
+
     def state_after(self, day: dt.date) -> State:
         return self.loaded(day).state_after(day)
 
     def state_before(self, day: dt.date) -> State:
-        prev = day - dt.timedelta(days=1)
-        return self.loaded(prev).state_after(prev)
+        return self.state_after(day - dt.timedelta(days=1))
 
     def run_ts(self, day: dt.date) -> dt.datetime:
         """The day's business timestamp: its earliest valid transaction time."""
-        if day not in self._run_ts:
-            valid = valid_transactions(tag_transaction_rows(self.sources.transactions(day)))
-            value = valid.agg(F.min("trans_date")).first()[0]
-            if value is None:
-                raise EmptyBatchError(f"no valid transaction in the file of {day}")
-            self._run_ts[day] = value
-        return self._run_ts[day]
+        run = self.loaded(day).committed().get(day)
+        if run is None:
+            raise EmptyBatchError(f"no valid transaction in the file of {day}")
+        return run.run_ts
 
 
 def default_report_ts(day: dt.date) -> dt.datetime:
@@ -164,34 +173,38 @@ def _ctx(spark, tables_dir, corrected: bool = False) -> Context:
 # ---------------------------------------------------------------- extraction and facts
 
 
+#: As a watermark: the one that the warehouse stores. None means no watermark, which loads everything.
+STORED = object()
+
+
 def _delta_extract(spark, tables_dir, spec: DimensionSpec, day, watermark) -> DataFrame:
     ctx = _ctx(spark, tables_dir)
     d = ctx.day(day)
-    if watermark is None:
+    if watermark is STORED:
         watermark = ctx.state_before(d).watermark_values().get(spec.name)
     return extract_incremental(ctx.sources.snapshot(spec, d), watermark)
 
 
-def card_delta_extract(spark, tables_dir, day=None, watermark=None) -> DataFrame:
+def card_delta_extract(spark, tables_dir, day=None, watermark=STORED) -> DataFrame:
     """Card rows of day ``day``'s snapshot changed since the cards watermark."""
     return _delta_extract(spark, tables_dir, CARDS, day, watermark)
 
 
-def account_delta_extract(spark, tables_dir, day=None, watermark=None) -> DataFrame:
+def account_delta_extract(spark, tables_dir, day=None, watermark=STORED) -> DataFrame:
     """Account rows of day ``day``'s snapshot changed since the accounts watermark."""
     return _delta_extract(spark, tables_dir, ACCOUNTS, day, watermark)
 
 
-def client_delta_extract(spark, tables_dir, day=None, watermark=None) -> DataFrame:
+def client_delta_extract(spark, tables_dir, day=None, watermark=STORED) -> DataFrame:
     """Client rows of day ``day``'s snapshot changed since the clients watermark."""
     return _delta_extract(spark, tables_dir, CLIENTS, day, watermark)
 
 
-def new_blacklist_entries(spark, tables_dir, day=None, watermark=None) -> DataFrame:
+def new_blacklist_entries(spark, tables_dir, day=None, watermark=STORED) -> DataFrame:
     """Rows of the day's cumulative blacklist file dated after the blacklist watermark."""
     ctx = _ctx(spark, tables_dir)
     d = ctx.day(day)
-    if watermark is None:
+    if watermark is STORED:
         watermark = ctx.state_before(d).watermark_values().get("blacklist")
     return filter_new_blacklist(ctx.sources.blacklist(d), watermark).select("passport", "entry_date")
 
@@ -487,18 +500,20 @@ def transaction_event_labels(spark, tables_dir, day=None) -> DataFrame:
     return labelled.select("trans_id", "trans_date", "card_num", "event_type")
 
 
-def fraud_report(spark, tables_dir, day=None, report_ts=None) -> DataFrame:
-    """The fraud report rebuilt over all stored transactions after ``day``."""
-    ctx = _ctx(spark, tables_dir)
+def _refreshed_report(ctx: Context, day, report_ts) -> DataFrame:
     d = ctx.day(day)
-    return build_report(ctx.state_after(d), ctx.run_ts(d), report_ts or default_report_ts(d))
+    ctx.run_ts(d)  # fails if the day was not loaded
+    return ctx.loader().refresh_report(d, report_ts or default_report_ts(d))
+
+
+def fraud_report(spark, tables_dir, day=None, report_ts=None) -> DataFrame:
+    """The fraud report rebuilt over all stored transactions after ``day``, in place of the stored one."""
+    return _refreshed_report(_ctx(spark, tables_dir), day, report_ts)
 
 
 def report_refresh(spark, tables_dir, day=None, report_ts=None) -> DataFrame:
-    """Publish the rebuilt report as a new version and read it back as a reader would."""
-    table = VersionedTable(spark, storage.scratch_folder(spark, "report"))
-    table.publish(fraud_report(spark, tables_dir, day, report_ts))
-    return table.read(REPORT_SCHEMA)
+    """Replace the warehouse's stored report and read it back as a reader does."""
+    return fraud_report(spark, tables_dir, day, report_ts)
 
 
 def city_hop_minimum(spark, tables_dir, day=None) -> DataFrame:
@@ -546,26 +561,24 @@ def fraud_invalid_contract_corrected(spark, tables_dir, day=None) -> DataFrame:
     return rule_hits(_as_of_rows(spark, tables_dir, day), invalid_contract_as_of())
 
 
-def _as_of_sequences(spark, tables_dir, day=None) -> DataFrame:
+def as_of_sequences(spark, tables_dir, day=None) -> DataFrame:
+    """As-of rows with the columns of their neighbours on the same card."""
     ctx = _ctx(spark, tables_dir, corrected=True)
     facts = ctx.state_after(ctx.day(day)).facts()
     return card_sequences(_as_of_rows(spark, tables_dir, day), facts=facts)
 
 
 def fraud_city_hop_corrected(spark, tables_dir, day=None) -> DataFrame:
-    return rule_hits(_as_of_sequences(spark, tables_dir, day), city_hop_as_of())
+    return rule_hits(as_of_sequences(spark, tables_dir, day), city_hop_as_of())
 
 
 def fraud_amount_guessing_corrected(spark, tables_dir, day=None) -> DataFrame:
-    return rule_hits(_as_of_sequences(spark, tables_dir, day), amount_guessing_as_of())
+    return rule_hits(as_of_sequences(spark, tables_dir, day), amount_guessing_as_of())
 
 
 def fraud_report_corrected(spark, tables_dir, day=None, report_ts=None) -> DataFrame:
     """The fraud report over as-of enrichment with per-transaction dates."""
-    ctx = _ctx(spark, tables_dir, corrected=True)
-    d = ctx.day(day)
-    return build_report(ctx.state_after(d), ctx.run_ts(d), report_ts or default_report_ts(d),
-                        H.CORRECTED)
+    return _refreshed_report(_ctx(spark, tables_dir, corrected=True), day, report_ts)
 
 
 # ---------------------------------------------------------------- daily runs
@@ -574,9 +587,9 @@ def fraud_report_corrected(spark, tables_dir, day=None, report_ts=None) -> DataF
 def _daily(spark, tables_dir, day, report_ts, corrected) -> DataFrame:
     ctx = _ctx(spark, tables_dir, corrected)
     d = ctx.day(day)
-    ctx.loaded(d - dt.timedelta(days=1))
-    run = ctx.loader().run(d, report_ts or default_report_ts(d))
-    return State(spark, [run]).report()
+    fork = ctx.fork(d, "daily")
+    ctx.loader(fork).run(d, report_ts or default_report_ts(d))
+    return fork.state_after(d).report()
 
 
 def daily_load(spark, tables_dir, day=None, report_ts=None) -> DataFrame:
@@ -596,10 +609,7 @@ def daily_load_restart(spark, tables_dir, day=None, report_ts=None, stop_after:
     one's state before ``day``, so the shared warehouse is left untouched."""
     ctx = _ctx(spark, tables_dir)
     d = ctx.day(day)
-    prev = d - dt.timedelta(days=1)
-    base = ctx.loaded(prev)
-    fork = Warehouse(spark, storage.scratch_folder(spark, "restart"), parent=base,
-                     parent_through=prev)
+    fork = ctx.fork(d, "restart")
     loader = ctx.loader(fork)
     ts = report_ts or default_report_ts(d)
     try:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,44 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that must not exist yet; of two writers one fails."""
+    out = _fs(spark, path).create(_path(spark, path), False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+@dataclass(frozen=True)
+class StoredFile:
+    """A file as its folder lists it; ``modified`` counts milliseconds."""
+
+    path: str
+    name: str
+    length: int
+    modified: int
+
+
+def files(spark: SparkSession, pattern: str) -> list[StoredFile]:
+    """The files, not folders, that match ``pattern``."""
+    found = _fs(spark, pattern).globStatus(_path(spark, pattern)) or []
+    return [StoredFile(str(s.getPath().toString()), str(s.getPath().getName()), int(s.getLen()),
+                       int(s.getModificationTime())) for s in found if s.isFile()]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, making the folders above its new place."""
+    fs, to = _fs(spark, source), _path(spark, target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(_path(spark, source), to):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    _fs(spark, path).delete(_path(spark, path), True)
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     out = _fs(spark, path).create(_path(spark, path), True)
     try:

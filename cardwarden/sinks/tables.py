@@ -1,22 +1,15 @@
-"""Writers for the stored tables.
-
-``append_batch`` keeps an append-only fact table partitioned by batch, where writing a
-batch again replaces only that batch (dynamic partition overwrite), so a retried day is
-never stored twice. ``VersionedTable`` publishes whole-table replacements (the report):
-each version goes to a new folder and readers take the newest complete one, so they never
-see a partial or mixed table.
+"""An append-only fact table partitioned by batch, where writing a batch again replaces only that batch
+(dynamic partition overwrite), so a retried day is never stored twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
 from cardwarden.functions.expressions import date_literal
-from cardwarden.plans import storage
 
 
 def append_batch(df: DataFrame, path: str, batch: dt.date, column: str = "batch") -> None:
@@ -33,31 +26,3 @@ def read_batches(spark: SparkSession, path: str, schema: StructType,
     """Read a batch-partitioned table; filters on the batch column prune folders."""
     full = StructType(schema.fields + [StructField(column, DateType())])
     return spark.read.schema(full).parquet(path)
-
-
-_VERSION = re.compile(r"/version=([^/]+)/_SUCCESS$")
-
-
-class VersionedTable:
-    """A table replaced as a whole: ``publish`` writes a new version, ``read`` returns the
-    newest version whose write completed."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def publish(self, df: DataFrame) -> str:
-        path = f"{self.root}/version={storage.new_attempt_id()}"
-        df.write.parquet(path)
-        return path
-
-    def current_path(self) -> str | None:
-        done = [m.group(1) for p in storage.glob(self.spark, f"{self.root}/version=*/_SUCCESS")
-                if (m := _VERSION.search(p))]
-        return f"{self.root}/version={max(done)}" if done else None
-
-    def read(self, schema: StructType) -> DataFrame:
-        path = self.current_path()
-        if path is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)

@@ -8,12 +8,18 @@ rows of the daily dropped files, each tagged with the ``file_name`` that carried
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.expressions import date_literal, file_day, file_of_day
-from cardwarden.schemas import SOURCE_SCHEMAS, DimensionSpec
+from cardwarden.operators.incremental import tag_transaction_rows
+from cardwarden.plans import storage
+from cardwarden.plans.warehouse import ConsumedFile, Run
+from cardwarden.schemas import SOURCE_DIMENSIONS, SOURCE_SCHEMAS, DimensionSpec
+
+SNAPSHOTS = tuple(s.source_table for s in SOURCE_DIMENSIONS)
 
 
 class BankSources:
@@ -22,6 +28,8 @@ class BankSources:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._seen = ""
+        self._prints: dict[dt.date, dict[str, str]] = {}
 
     def table(self, name: str) -> DataFrame:
         schema = SOURCE_SCHEMAS[name]
@@ -40,6 +48,10 @@ class BankSources:
     def transactions(self, day: dt.date) -> DataFrame:
         return self.drop_rows("transaction_drops", day)
 
+    def tagged_transactions(self, day: dt.date) -> DataFrame:
+        """The day's transaction rows, parsed, each with the reason why it is invalid or NULL."""
+        return tag_transaction_rows(self.transactions(day))
+
     def terminals(self, day: dt.date) -> DataFrame:
         return self.drop_rows("terminal_drops", day)
 
@@ -52,3 +64,47 @@ class BankSources:
                 .select(file_day().alias("d")).where(F.col("d").isNotNull())
                 .distinct().orderBy("d").collect())
         return [r["d"] for r in days]
+
+    def signature(self) -> str:
+        """Changes when a file of the tables does."""
+        return storage.signature(self.spark, [f"{self.root}/{name}.parquet" for name in SOURCE_SCHEMAS])
+
+    def _fingerprints(self, tables: tuple[str, ...], day: dt.date | None = None) -> dict[dt.date, dict[str, str]]:
+        """For each day and table, a number that changes when a row of that day does, whatever the order
+        of the rows: their count and the sum of their hashes."""
+        parts = []
+        for name in tables:
+            df = self.table(name)
+            of = F.col("snap_dt") if name in SNAPSHOTS else file_day()
+            if day is not None:
+                df = df.where(of == date_literal(day))
+            parts.append(df.groupBy(of.alias("day")).agg(
+                F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).alias("print"))
+                .select(F.lit(name).alias("name"), "day", "print"))
+        found: dict[dt.date, dict[str, str]] = {}
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.union(part)
+        for r in union.where("day IS NOT NULL").collect():  # one row for each table and day
+            found.setdefault(r["day"], {})[r["name"]] = r["print"]
+        return found
+
+    def fingerprint(self, day: dt.date) -> dict[str, str]:
+        """What ``day``'s load depends on, as one text for each source. All days are read together, and only
+        if a file has changed since the last time."""
+        seen = self.signature()
+        if seen != self._seen:
+            self._prints, self._seen = self._fingerprints(tuple(SOURCE_SCHEMAS)), seen
+        return self._prints.get(day, {})
+
+    def outdated_days(self, committed: dict[dt.date, Run], last_day: dt.date) -> list[dt.date]:
+        """Days up to ``last_day`` that were not loaded yet, or from other rows than they have now."""
+        return [d for d in self.run_days() if d <= last_day
+                and (d not in committed or committed[d].inputs != self.fingerprint(d))]
+
+    def consumed(self, day: dt.date, attempt: str) -> tuple[ConsumedFile, ...]:
+        """The dropped files that a load of ``day`` consumes; tables have none."""
+        return ()
+
+    def settle(self, runs: list[Run], done: Callable[[str], None] = lambda name: None) -> None:
+        """Put away what committed runs have consumed."""
