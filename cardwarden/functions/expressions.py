@@ -27,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 def ts_literal(value: dt.datetime) -> Column:
     """A TIMESTAMP_NTZ literal that does not depend on any time zone."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ", timespec="seconds")).cast("timestamp_ntz")
 
 
 def date_literal(value: dt.date) -> Column:

@@ -15,11 +15,14 @@ history is small and falls back to a sort-merge join otherwise.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.functions.expressions import ts_literal
 from cardwarden.operators.history import version_intervals
-from cardwarden.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS
+from cardwarden.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS, DimensionSpec
 
 ENRICHED_COLUMNS = [
     "trans_id", "trans_date", "card_num", "amt", "oper_result",
@@ -80,13 +83,51 @@ def enrich_transactions(facts: DataFrame, cards: DataFrame, accounts: DataFrame,
     return joined.select(ENRICHED_COLUMNS)
 
 
-def _live_intervals(hist: DataFrame, spec, keep: list[str], key_alias: str,
-                    start_alias: str) -> DataFrame:
-    """Versions with their in-force span; a tombstone's span counts as no match."""
-    iv = version_intervals(hist, spec).where(F.col("deleted_flg") == 0)
-    return iv.select(F.col(spec.key).alias(key_alias), *keep,
-                     F.col("effective_from").alias(start_alias),
-                     F.col("valid_until").alias(f"{start_alias}_until"))
+#: Starts before every transaction.
+_EVER = dt.datetime(1, 1, 1)
+
+
+def _timeline(hist: DataFrame, spec: DimensionSpec, keep: list[str]) -> DataFrame:
+    """``_key, keep..., _from, _until`` for all of time: each version in force from ``_from`` to before
+    ``_until`` (NULL: for good). While a key is deleted or not yet created, ``keep`` is NULL."""
+    spans = version_intervals(hist, spec)
+    live = F.col("deleted_flg") == 0
+    versions = spans.select(F.col(spec.key).alias("_key"), *[F.when(live, F.col(c)).alias(c) for c in keep],
+                            F.col("effective_from").alias("_from"), F.col("valid_until").alias("_until"))
+    before = hist.groupBy(F.col(spec.key).alias("_key")).agg(F.min("effective_from").alias("_until")).select(
+        "_key", *[F.lit(None).cast(hist.schema[c].dataType).alias(c) for c in keep],
+        ts_literal(_EVER).alias("_from"), "_until")
+    return versions.unionByName(before)
+
+
+def _while(left: DataFrame, on: str, right: DataFrame) -> DataFrame:
+    """Both timelines together: each span of ``left`` divided where the ``right`` key named by its column
+    ``on`` changes."""
+    r = right.withColumnsRenamed({"_key": "_r_key", "_from": "_r_from", "_until": "_r_until"})
+    meet = ((F.col(on) == F.col("_r_key"))
+            & (F.col("_r_until").isNull() | (F.col("_from") < F.col("_r_until")))
+            & (F.col("_until").isNull() | (F.col("_r_from") < F.col("_until"))))
+    both = left.join(r, meet, "left")
+    return (both.withColumns({"_from": F.greatest("_from", "_r_from"), "_until": F.least("_until", "_r_until")})
+            .drop("_r_key", "_r_from", "_r_until"))
+
+
+def card_timeline(cards: DataFrame, accounts: DataFrame, clients: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Each card's account, client and passport through time, with the passport's earliest blacklist
+    date. The spans of a card (``_key``, trimmed) do not overlap."""
+    # one card may be stored with different paddings, so its spans are built on the trimmed number
+    cards = cards.withColumn(CARDS.key, F.rtrim(CARDS.key))
+    accounts = accounts.withColumn("_account", F.col("account_num"))
+    clients = clients.withColumn("_client", F.col("client_id"))
+    chain = _while(_timeline(cards, CARDS, ["account_num"]).withColumnRenamed("account_num", "_card_account"),
+                   "_card_account", _timeline(accounts, ACCOUNTS, ["_account", "valid_to", "client"]))
+    chain = _while(chain, "client", _timeline(clients, CLIENTS, [
+        "_client", "last_name", "first_name", "patronymic", "passport_num", "passport_valid_to", "phone"]))
+    listed = blacklist.groupBy(F.col("passport_num").alias("_listed_passport")).agg(
+        F.min("entry_dt").alias("_first_entry"))
+    return (chain.join(listed, F.col("passport_num") == F.col("_listed_passport"), "left")
+            .withColumnsRenamed({"_account": "account_num", "_client": "client_id"})
+            .drop("_card_account", "client", "_listed_passport"))
 
 
 def enrich_as_of(facts: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame,
@@ -95,31 +136,15 @@ def enrich_as_of(facts: DataFrame, cards: DataFrame, accounts: DataFrame, client
     versions in force at its time. ``first_listed`` is the passport's earliest blacklist
     date if that is on or before the transaction's date.
 
-    Each lookup is an equi-join on the key with a range condition on the version's span,
-    so it never multiplies rows. The card → account → client lookups depend on the
-    transaction's time, so they run against the transaction side in turn.
+    The histories are merged into one timeline for each card first. So the transactions are
+    joined only twice, by card and by terminal, each time on the key with a range condition on the
+    span, which never multiplies rows.
     """
     t = facts.select("trans_id", "trans_date", "card_num", "amt", "oper_result", "terminal")
-    # one card may be stored with different paddings, so its spans are built on the trimmed number
-    cards = cards.withColumn(CARDS.key, F.rtrim(CARDS.key))
-    c = _live_intervals(cards, CARDS, ["account_num"], "_card", "_c_from")
-    a = _live_intervals(accounts, ACCOUNTS, ["valid_to", "client"], "account_num", "_a_from")
-    cl = _live_intervals(clients, CLIENTS,
-                         ["last_name", "first_name", "patronymic", "passport_num",
-                          "passport_valid_to", "phone"], "client_id", "_cl_from")
-    term = _live_intervals(terminals, TERMINALS, ["terminal_city"], "_terminal", "_t_from")
-    listed = blacklist.groupBy(F.col("passport_num").alias("_listed_passport")).agg(
-        F.min("entry_dt").alias("_first_entry"))
-
-    def within(lo: str) -> F.Column:
-        until = F.col(f"{lo}_until")
-        return (F.col(lo) <= F.col("trans_date")) & (until.isNull() | (F.col("trans_date") < until))
-
-    x = t.join(c, (F.col("card_num") == F.col("_card")) & within("_c_from"), "left")
-    x = x.withColumnRenamed("account_num", "_card_account")
-    x = x.join(a, (F.col("_card_account") == F.col("account_num")) & within("_a_from"), "left")
-    x = x.join(cl, (F.col("client") == F.col("client_id")) & within("_cl_from"), "left")
-    x = x.join(listed, F.col("passport_num") == F.col("_listed_passport"), "left")
-    x = x.join(term, (F.col("terminal") == F.col("_terminal")) & within("_t_from"), "left")
+    within = (F.col("_from") <= F.col("trans_date")) & (
+        F.col("_until").isNull() | (F.col("trans_date") < F.col("_until")))
+    x = t.join(card_timeline(cards, accounts, clients, blacklist),
+               (F.col("card_num") == F.col("_key")) & within, "left").drop("_key", "_from", "_until")
+    x = x.join(_timeline(terminals, TERMINALS, ["terminal_city"]), (F.col("terminal") == F.col("_key")) & within, "left")
     first_listed = F.when(F.col("_first_entry") <= F.to_date("trans_date"), F.col("_first_entry"))
     return x.withColumn("first_listed", first_listed).select(AS_OF_COLUMNS)

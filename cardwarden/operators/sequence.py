@@ -6,7 +6,7 @@ so they replace both a missing neighbour and a NULL value in it.
 
 A plain window puts all rows of one key into one task, and card activity is heavy-tailed
 (the legacy report even puts every unknown card into one NULL group). So keys with
-more than ``rows_per_chunk`` rows are cut into consecutive time chunks. Each chunk is its
+more than ``rows_per_chunk`` rows are cut into consecutive chunks of about equal size. Each chunk is its
 own window partition, so a hot key spreads over many tasks. Only the first and last
 rows of each chunk, whose neighbours may sit in the next chunk, are recomputed, over a
 window of those edge rows alone (a few rows per chunk). The result equals the plain
@@ -43,8 +43,12 @@ class Neighbor:
     default: Column | None
 
 
-# Rows of one key above which its sequence is cut into time chunks.
+# Rows of one key above which its sequence is cut into chunks.
 ROWS_PER_CHUNK = 2_000_000
+# Every sequence is ordered by these columns first, and cut between two of their values.
+CUT_BY = ("trans_date", "trans_id")
+# Sampled rows from which the place of each cut is taken.
+SAMPLES = 32
 
 
 def _raw(outputs: list[Neighbor], w: Window) -> dict[str, Column]:
@@ -60,66 +64,72 @@ def _with_defaults(df: DataFrame, outputs: list[Neighbor]) -> DataFrame:
                            for n in outputs if n.default is not None})
 
 
-def hot_key_chunks(df: DataFrame, key: str, time_col: str, rows_per_chunk: int) -> DataFrame:
-    """Keys with more than ``rows_per_chunk`` rows, with the time span of one chunk: the
-    key's time range split so that a chunk holds about ``rows_per_chunk`` rows. One
-    partially aggregated pass; at most (rows / rows_per_chunk) keys come out, so the
-    result stays small and is joined to the rows by broadcast."""
-    secs = F.unix_seconds(F.col(time_col).cast("timestamp"))
-    stats = (df.groupBy(F.col(key).alias("_hot_key"))
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"), F.max(secs).alias("_t1"))
-             .where(F.col("_n") > rows_per_chunk))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) * rows_per_chunk
-                                        / F.col("_n")))
-    return stats.select("_hot_key", "_t0", width.alias("_width"))
-
-
-def hot_dimension_cards(facts: DataFrame, cards: DataFrame, rows_per_chunk: int) -> DataFrame:
-    """Chunk spans for the report's dimension-card sequences, from the facts alone: hot
-    transaction cards mapped to their padded history keys, plus the NULL group of every
-    unknown card, chunked once the facts outnumber one chunk (sized as if it held every
-    transaction)."""
-    by_card = hot_key_chunks(facts, "card_num", "trans_date", rows_per_chunk)
-    dims = cards.select(F.col("card_num").alias("_dim")).distinct()
-    mapped = (dims.join(F.broadcast(by_card), F.rtrim("_dim") == F.col("_hot_key"))
-              .select(F.col("_dim").alias("_hot_key"), "_t0", "_width"))
-    secs = F.unix_seconds(F.col("trans_date").cast("timestamp"))
-    span = facts.agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"),
-                     F.max(secs).alias("_t1")).where(F.col("_n") > rows_per_chunk)
-    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) * rows_per_chunk
-                                        / F.col("_n")))
-    unknown = span.select(F.lit(None).cast("string").alias("_hot_key"), "_t0", width.alias("_width"))
-    return mapped.unionByName(unknown)
+def _sampled(facts: DataFrame, rows_per_chunk: int) -> tuple[DataFrame, int]:
+    """About ``SAMPLES`` rows for each chunk, and how many of them make one chunk. The rows' own values choose
+    them, so the sample is the same each time."""
+    every = max(1, rows_per_chunk // SAMPLES)
+    return facts.where(F.pmod(F.xxhash64(*CUT_BY), F.lit(every)) == 0), -(-rows_per_chunk // every)
+
+
+def _cuts(counts: DataFrame, sampled: DataFrame, each: int, rows_per_chunk: int) -> DataFrame:
+    """``_hot_key, _cuts``: the keys with more than ``rows_per_chunk`` rows, and the places in their sequences
+    where chunks of about that many begin. ``counts`` has ``_hot_key`` and ``_n``.
+
+    There is one cut for each ``rows_per_chunk`` rows of the facts, so all of them fit on the driver. They
+    return as literal rows, and every later step sees the same ones.
+    """
+    hot = counts.groupBy("_hot_key").agg(F.sum("_n").alias("_n")).where(F.col("_n") > rows_per_chunk).drop("_n")
+    rows = sampled.join(hot.withColumnRenamed("_hot_key", "_h"), F.col("_hot_key").eqNullSafe(F.col("_h")), "left_semi")
+    place = F.row_number().over(Window.partitionBy("_hot_key").orderBy(*[F.col(c).asc_nulls_first() for c in CUT_BY]))
+    cuts = (rows.withColumn("_place", place).where(F.col("_place") % each == 0)
+            .groupBy("_hot_key").agg(F.array_sort(F.collect_set(F.struct(*CUT_BY))).alias("_cuts")))
+    return sampled.sparkSession.createDataFrame(cuts.collect(), cuts.schema)
+
+
+def hot_key_cuts(df: DataFrame, key: str, rows_per_chunk: int) -> DataFrame:
+    """Where to cut the sequences of keys with more than ``rows_per_chunk`` rows, from quantiles of a sample. A
+    few rows far away in time do not move the cuts."""
+    rows = df.select(F.col(key).alias("_hot_key"), *CUT_BY)
+    sampled, each = _sampled(rows, rows_per_chunk)
+    return _cuts(rows.groupBy("_hot_key").agg(F.count("*").alias("_n")), sampled, each, rows_per_chunk)
+
+
+def hot_dimension_cuts(facts: DataFrame, cards: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """``hot_key_cuts`` for the report's dimension-card sequences, from the facts alone: a transaction's
+    card mapped to its padded history keys, or to the NULL group of all unknown cards."""
+    dims = cards.select(F.col("card_num").alias("_hot_key")).distinct().withColumn("_card", F.rtrim("_hot_key"))
+
+    def by_dimension(rows: DataFrame) -> DataFrame:
+        return rows.join(dims, F.col("card_num") == F.col("_card"), "left")
+
+    sampled, each = _sampled(facts.select("card_num", *CUT_BY), rows_per_chunk)
+    counts = facts.groupBy("card_num").agg(F.count("*").alias("_n"))
+    return _cuts(by_dimension(counts), by_dimension(sampled), each, rows_per_chunk)
 
 
 def neighbors(df: DataFrame, partition_by: list[str], order_by: list[Column],
-              outputs: list[Neighbor], time_col: str | None = "trans_date",
-              rows_per_chunk: int | None = ROWS_PER_CHUNK, hot: DataFrame | None = None
-              ) -> DataFrame:
+              outputs: list[Neighbor], rows_per_chunk: int | None = ROWS_PER_CHUNK,
+              hot: DataFrame | None = None) -> DataFrame:
     """Add each ``outputs`` column: the value ``offset`` rows away within the partition,
-    in ``order_by`` order, or its default. ``order_by`` must start with ``time_col``
-    ascending so that time chunks follow the sequence; pass ``rows_per_chunk=None`` for a
+    in ``order_by`` order, or its default. ``order_by`` must start with ``CUT_BY``
+    ascending, NULLs first, so that chunks follow the sequence; pass ``rows_per_chunk=None`` for a
     plain window.
 
-    ``hot`` (``_hot_key``, ``_t0``, ``_width``) gives the keys to chunk and their chunk
-    span. It only steers the balance, never the result, so callers may estimate it from
-    a cheaper table (the facts) instead of paying a pass over ``df``."""
-    if rows_per_chunk is None or time_col is None or len(partition_by) != 1:
-        w = Window.partitionBy(*partition_by).orderBy(*order_by)
-        return _with_defaults(df.withColumns(_raw(outputs, w)), outputs)
+    ``hot`` (``_hot_key``, ``_cuts``) gives the keys to chunk and where. It only steers the
+    balance, never the result, so callers may estimate it from a cheaper table (the facts)
+    instead of paying a pass over ``df``."""
     key = partition_by[0]
     reach = max(abs(n.offset) for n in outputs)
-    if hot is None:
-        hot = hot_key_chunks(df, key, time_col, rows_per_chunk)
-    if not hot.take(1):
+    if hot is None and rows_per_chunk is not None and len(partition_by) == 1:
+        hot = hot_key_cuts(df, key, rows_per_chunk)
+    if hot is None or hot.isEmpty():
         # no key outgrows a chunk: one plain window, nothing to stitch
-        w = Window.partitionBy(key).orderBy(*order_by)
+        w = Window.partitionBy(*partition_by).orderBy(*order_by)
         return _with_defaults(df.withColumns(_raw(outputs, w)), outputs)
-    secs = F.unix_seconds(F.col(time_col).cast("timestamp"))
-    chunk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-        F.coalesce(F.floor((secs - F.col("_t0")) / F.col("_width")), F.lit(-1)))
+    at = F.struct(*CUT_BY)
+    chunk = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut <= at)), F.lit(0))
     rows = (df.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-            .withColumn("_chunk", chunk.cast("long")))
+            .withColumn("_chunk", F.when(F.col("_cuts").isNotNull(), chunk).otherwise(0)))
     # One combined expression, not (key, chunk): rows already hash-partitioned by the key
     # alone (after a join on it) would otherwise count as clustered and keep a hot key in
     # one task, and AQE could not split the skewed join partition either.
@@ -131,9 +141,9 @@ def neighbors(df: DataFrame, partition_by: list[str], order_by: list[Column],
     cols["_pos"] = F.row_number().over(w)
     cols["_len"] = F.count(F.lit(1)).over(whole)
     windowed = rows.withColumns(cols)
-    edge = F.col("_width").isNotNull() & (
+    edge = F.col("_cuts").isNotNull() & (
         (F.col("_pos") <= reach) | (F.col("_pos") > F.col("_len") - reach))
-    helper = ["_hot_key", "_t0", "_width", "_chunk", "_part", "_pos", "_len"]
+    helper = ["_hot_key", "_cuts", "_chunk", "_part", "_pos", "_len"]
     inner = windowed.where(~edge)
     # Over the edge rows alone, a row's k-th neighbour across a chunk boundary is its k-th
     # edge neighbour; values that stay inside the chunk keep their in-chunk result.
@@ -199,8 +209,8 @@ def report_sequences(enriched: DataFrame, rows_per_chunk: int | None = ROWS_PER_
     """
     hot_tx = hot_dim = None
     if rows_per_chunk is not None and facts is not None and cards is not None:
-        hot_tx = hot_key_chunks(facts, "card_num", "trans_date", rows_per_chunk)
-        hot_dim = hot_dimension_cards(facts, cards, rows_per_chunk)
+        hot_tx = hot_key_cuts(facts, "card_num", rows_per_chunk)
+        hot_dim = hot_dimension_cuts(facts, cards, rows_per_chunk)
     with_prev = previous_in_sequence(enriched, "card_num", rows_per_chunk, hot_tx)
     # Next and second-previous share one window spec, hence one shuffle and one sort.
     extra = ["prev_trans_date", "prev_amt", "prev_oper_result"]
@@ -225,7 +235,7 @@ def card_sequences(as_of_rows: DataFrame, rows_per_chunk: int | None = ROWS_PER_
     are found from them (one row per fact, as in the as-of rows)."""
     hot = None
     if rows_per_chunk is not None and facts is not None:
-        hot = hot_key_chunks(facts, "card_num", "trans_date", rows_per_chunk)
+        hot = hot_key_cuts(facts, "card_num", rows_per_chunk)
     order = [F.col(c).asc_nulls_first() for c in AS_OF_ORDER]
     out = neighbors(as_of_rows.withColumn("_one", F.lit(1)), ["card_num"], order, [
         Neighbor("next_terminal_city", "terminal_city", 1, None),

@@ -5,9 +5,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
+from cardwarden.operators.enrich import enrich_as_of
+from cardwarden.operators.history import LEGACY, PRESETS
 from cardwarden.plans import jobs
-from cardwarden.schemas import CARDS
+from cardwarden.plans.daily import build_report
+from cardwarden.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS
 from cardwarden.sources.tables import BankSources
 
 
@@ -18,16 +22,22 @@ def plan_of(df) -> str:
     return out.getvalue()
 
 
+def report_plan(spark, tables_dir, preset) -> str:
+    ctx = jobs.Context.of(spark, tables_dir, preset)
+    day = ctx.days[-1]
+    return plan_of(build_report(ctx.state_after(day), ctx.run_ts(day), jobs.default_report_ts(day), preset))
+
+
 def test_report_plan_has_no_product_and_no_python(spark, tables_dir):
-    for job in (jobs.fraud_report, jobs.fraud_report_corrected):
-        plan = plan_of(job(spark, tables_dir))
+    for preset in PRESETS:
+        plan = report_plan(spark, tables_dir, preset)
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                     "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
-            assert bad not in plan, (job.__name__, bad)
+            assert bad not in plan, (preset, bad)
 
 
 def test_report_reads_only_the_fact_columns_it_needs(spark, tables_dir):
-    plan = plan_of(jobs.fraud_report(spark, tables_dir))
+    plan = report_plan(spark, tables_dir, LEGACY)
     fact_schemas = [line for line in plan.splitlines()
                     if line.startswith("ReadSchema:") and "trans_id" in line]
     assert fact_schemas
@@ -41,3 +51,18 @@ def test_snapshot_and_file_filters_reach_the_scan(spark, tables_dir):
     assert "PushedFilters: [IsNotNull(snap_dt), EqualTo(snap_dt," in plan
     plan = plan_of(sources.transactions(day))
     assert "StringContains(file_name," in plan
+
+
+def test_as_of_join_shuffles_the_facts_twice_at_most(spark, tables_dir):
+    ctx = jobs.Context.of(spark, tables_dir, "corrected")
+    state = ctx.state_after(ctx.days[-1])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = enrich_as_of(state.facts(), *map(state.dim, (CARDS, ACCOUNTS, CLIENTS)), state.blacklist(),
+                            state.dim(TERMINALS))
+        plan = plan_of(rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    exchanges = [step for step in plan.split("\n\n") if re.match(r"\s*\(\d+\) Exchange\n", step)]
+    assert 1 <= sum("oper_result" in step for step in exchanges) <= 2

@@ -13,7 +13,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cardwarden.operators.sequence import Neighbor, card_sequences, neighbors, report_sequences
+from cardwarden.operators.sequence import (
+    Neighbor,
+    card_sequences,
+    hot_key_cuts,
+    neighbors,
+    report_sequences,
+)
 from cardwarden.schemas import NO_DATA
 
 SCHEMA = "k string, trans_date timestamp_ntz, trans_id string, v int, city string"
@@ -93,9 +99,20 @@ def test_report_and_card_sequences_do_not_depend_on_chunking(spark, seed):
 
 def test_hot_keys_estimated_from_facts_give_the_same_sequences(spark):
     df = _enriched(spark, 6)
-    facts = df.select("card_num", "trans_date")
+    facts = df.select("card_num", "trans_date", "trans_id")
     cards = df.where("card_num_dim IS NOT NULL").select(F.col("card_num_dim").alias("card_num"))
     assert as_counter(report_sequences(df, rows_per_chunk=2, facts=facts, cards=cards)) == \
         as_counter(report_sequences(df, rows_per_chunk=None))
     assert as_counter(card_sequences(df, rows_per_chunk=2, facts=facts)) == \
         as_counter(card_sequences(df, rows_per_chunk=None))
+
+
+def test_a_row_far_away_in_time_does_not_move_the_cuts(spark):
+    start = dt.datetime(2024, 3, 1)
+    rows = [("hot", start + dt.timedelta(seconds=i // 50), str(i)) for i in range(2000)] + [("cold", start, "1")]
+    df = spark.createDataFrame([("hot", dt.datetime(1970, 1, 1), "old"), *rows],
+                               "card_num string, trans_date timestamp_ntz, trans_id string")
+    [hot] = hot_key_cuts(df, "card_num", 100).collect()
+    assert hot._hot_key == "hot" and 15 <= len(hot._cuts) <= 25
+    of_chunk = Counter(sum(tuple(cut) <= (when, i) for cut in hot._cuts) for k, when, i in rows if k == "hot")
+    assert max(of_chunk.values()) <= 200
