@@ -81,6 +81,7 @@ class DroppedFiles(BankSources):
         return sorted(self._waiting().keys() | self.warehouse.committed().keys())
 
     def fingerprint(self, day: dt.date) -> dict[str, str]:
+        self.signature()
         stamps = {table: f"{f.name}:{f.length}:{f.modified}" for table in NAMES if (f := self._file(table, day))}
         return self._fingerprints(SNAPSHOTS, day).get(day, {}) | stamps
 

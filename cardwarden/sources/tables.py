@@ -28,13 +28,18 @@ class BankSources:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._signature = ""
+        self._tables: dict[str, DataFrame] = {}
         self._seen = ""
         self._prints: dict[dt.date, dict[str, str]] = {}
 
     def table(self, name: str) -> DataFrame:
-        schema = SOURCE_SCHEMAS[name]
-        df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
-        return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        """One input table. Its files are listed and their schema read once, until ``signature`` changes."""
+        if name not in self._tables:
+            df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+            self._tables[name] = df.select([F.col(f.name).cast(f.dataType).alias(f.name)
+                                            for f in SOURCE_SCHEMAS[name].fields])
+        return self._tables[name]
 
     def snapshot(self, spec: DimensionSpec, day: dt.date) -> DataFrame:
         """One run day's snapshot of a source table, without ``snap_dt``."""
@@ -60,6 +65,7 @@ class BankSources:
 
     def run_days(self) -> list[dt.date]:
         """Run days in order: the days stamped on the dropped transaction files."""
+        self.signature()
         days = (self.table("transaction_drops")
                 .select(file_day().alias("d")).where(F.col("d").isNotNull())
                 .distinct().orderBy("d").collect())
@@ -67,7 +73,10 @@ class BankSources:
 
     def signature(self) -> str:
         """Changes when a file of the tables does."""
-        return storage.signature(self.spark, [f"{self.root}/{name}.parquet" for name in SOURCE_SCHEMAS])
+        now = storage.signature(self.spark, [f"{self.root}/{name}.parquet" for name in SOURCE_SCHEMAS])
+        if now != self._signature:
+            self._tables, self._signature = {}, now
+        return now
 
     def _fingerprints(self, tables: tuple[str, ...], day: dt.date | None = None) -> dict[dt.date, dict[str, str]]:
         """For each day and table, a number that changes when a row of that day does, whatever the order
