@@ -19,14 +19,14 @@ def day(n: int) -> dt.date:
     return dt.date(2024, 3, n)
 
 
-def write_bank(spark, folder: Path, days: int, amounts: dict[int, str]) -> str:
+def write_bank(spark, folder: Path, days: int, amounts: dict[int, str], clients: list[tuple] | None = None) -> str:
     """``days`` days of one card, with one transaction a day, of the amount given for it or else 1."""
     born = dt.datetime(2024, 2, 1)
     span = [day(n) for n in range(1, days + 1)]
     rows = {
         "card_src": [("9 ", "a", born, None, d) for d in span],
         "account_src": [("a", dt.date(2030, 1, 1), "c", born, None, d) for d in span],
-        "client_src": [("c", "L", "F", None, None, "p", None, None, born, None, d) for d in span],
+        "client_src": clients or [("c", "L", "F", None, None, "p", None, None, born, None, d) for d in span],
         "transaction_drops": [(str(d.day), f"{d} 08:00:00", amounts.get(d.day, "1"), "9", "PAYMENT", "SUCCESS", "t",
                                f"transactions_{d:%Y%m%d}.csv") for d in span],
         "terminal_drops": [("t", "POS", "X", "Y", f"terminals_{d:%Y%m%d}.xlsx") for d in span],
