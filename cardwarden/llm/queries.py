@@ -96,8 +96,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret key set in the session; without one, a fixed word that anybody can look up here."""
-    return spark.conf.get(KEY_SETTING, "no secret")
+    """The secret key set in the session. Only a local session may go without: it gets a word that anybody can
+    look up here."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {KEY_SETTING} to a secret")
+    return key or "no secret"
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:

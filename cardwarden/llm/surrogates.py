@@ -40,7 +40,11 @@ _COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d
 #: A character is replaced by one of its own group. Capitals are in the same order as small letters.
 GROUPS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
           "áàâäãéèêëíìîïóòôöõúùûü", "çñß", "ÁÀÂÄÃÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜ", "ÇÑẞ",
-          "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕЁИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ")
+          "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕЁИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ",
+          # Polish, Czech, Turkish and other Latin letters; Ukrainian and Serbian ones; Greek
+          "ąęěıőůűýåæø", "ćčďđğłńňřśşšťźżž", "ĄĘĚİŐŮŰÝÅÆØ", "ĆČĎĐĞŁŃŇŘŚŞŠŤŹŻŽ",
+          "іїє", "ґўђћљњџј", "ІЇЄ", "ҐЎЂЋЉЊЏЈ",
+          "αεηιουωάέήίόύώ", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩΆΈΉΊΌΎΏ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ")
 ROUNDS = 4
 
 
@@ -50,26 +54,36 @@ def _number(key: Column, *parts: Column) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
 
 
-def _shifted(half: Column, other: Column, key: Column, turn: Column) -> Column:
+def _moved(half: Column, step) -> Column:
+    """``half`` with each character moved within its group by ``step`` of its place."""
     def move(char: Column, place: Column) -> Column:
-        step = _number(key, turn, F.lower(other), place)
         return reduce(lambda rest, group: F.when(
             F.instr(F.lit(group), char) > 0,
-            F.substring(F.lit(group), F.pmod(F.instr(F.lit(group), char) - 1 + step,
+            F.substring(F.lit(group), F.pmod(F.instr(F.lit(group), char) - 1 + step(place),
                                              F.lit(len(group))).cast("int") + 1, F.lit(1))).otherwise(rest),
             GROUPS, char)
 
-    return F.array_join(F.transform(F.split(half, ""), move), "")
+    return F.when(half == "", half).otherwise(F.array_join(F.transform(F.split(half, ""), move), ""))
 
 
 def _rearranged(text: Column, key: Column) -> Column:
-    """``text`` with each half moved in turn by amounts that the other half decides."""
+    """``text`` rearranged so that no two texts become the same, and none stays as it is.
+
+    Each half is moved in turn by amounts that the other half decides. Then every character moves on
+    by one, and the turns are undone in reverse. So if a text came back unchanged, moving on
+    by one would have changed nothing either.
+    """
     middle = F.floor(F.length(text) / 2).cast("int")
     start = F.struct(F.substring(text, F.lit(1), middle).alias("a"),
                      F.substring(text, middle + 1, F.length(text)).alias("b"))
-    end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, lambda s, turn: F.struct(
-        s["b"].alias("a"), _shifted(s["a"], s["b"], key, turn).alias("b")))
-    return F.concat(end["a"], end["b"])
+    turns = F.sequence(F.lit(1), F.lit(ROUNDS))
+    there = F.aggregate(turns, start, lambda s, turn: F.struct(
+        s["b"].alias("a"), _moved(s["a"], lambda place: _number(key, turn, F.lower(s["b"]), place)).alias("b")))
+    on = F.transform(F.array(there), lambda s: F.struct(*[
+        _moved(s[half], lambda place: F.lit(1)).alias(half) for half in ("a", "b")]))[0]
+    back = F.aggregate(F.reverse(turns), on, lambda s, turn: F.struct(
+        _moved(s["b"], lambda place: -_number(key, turn, F.lower(s["a"]), place)).alias("a"), s["a"].alias("b")))
+    return F.concat(back["a"], back["b"])
 
 
 def _moved_address(address: Column, key: Column) -> Column:

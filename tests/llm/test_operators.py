@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import unicodedata
 
 import numpy as np
 import pytest
@@ -214,6 +215,20 @@ def test_mentions_of_one_entity_stay_linked(spark):
     assert surrogates.surrogate_collisions(rows, "key").count() == 0
 
 
+def test_names_of_many_scripts_change_within_their_script(spark):
+    # invented people
+    names = ["Παπαδόπουλος", "Żak", "Łukasz Żółć", "Yılmaz", "Şahin", "Ґалаґан", "Їжак", "Li", "Wu", "Ng", "Bo", "O", "Петров"]
+    names += [a + b for a in "BDFKLMNPRST" for b in "aeiou"]
+    rows = spark.createDataFrame([(i, f"Mr {n} left") for i, n in enumerate(names)], "id int, text string")
+    new = {r.id: r.text for r in surrogates.replace_personal_data(rows, "key").collect()}
+    for i, name in enumerate(names):
+        found = new[i].removeprefix("Mr ").removesuffix(" left")
+        assert len(found) == len(name) and (found != name or len(name) == 1)
+        assert [unicodedata.name(c).split()[0] for c in found] == [unicodedata.name(c).split()[0] for c in name]
+    assert len(set(new.values())) == len(set(names))
+    assert surrogates.surrogate_collisions(rows, "key").count() == 0
+
+
 def test_lexicon_catches_misspellings_and_spares_quotations():
     lexicon = toxicity.Lexicon({"blarghead": 0.9}, {"snurf": 0.8}, {"blurghead"})  # invented insults
     assert lexicon.score("you blarghed") == lexicon.score("you blargheadd") > 0.5
