@@ -17,7 +17,6 @@ from cardwarden.functions.expressions import (
     parse_amount,
     parse_trans_date,
     shift_days,
-    ts_literal,
 )
 from cardwarden.schemas import (
     FACT_BLACKLIST_COLUMNS,
@@ -35,10 +34,6 @@ def extract_incremental(snapshot: DataFrame, watermark: dt.datetime | None) -> D
     return snapshot.where(changed_after(watermark))
 
 
-def with_change_time(df: DataFrame, name: str = "change_time") -> DataFrame:
-    return df.withColumn(name, change_time())
-
-
 def filter_new_blacklist(rows: DataFrame, watermark: dt.date | dt.datetime | None) -> DataFrame:
     """Blacklist file rows dated strictly after the watermark; undated rows never qualify."""
     if watermark is None:
@@ -84,12 +79,6 @@ def quarantined_transactions(tagged: DataFrame) -> DataFrame:
         [f.name for f in QUARANTINE_SCHEMA.fields])
 
 
-def parse_transactions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split dropped transaction rows into (valid fact rows, quarantined rows)."""
-    tagged = tag_transaction_rows(raw)
-    return valid_transactions(tagged), quarantined_transactions(tagged)
-
-
 def batch_run_ts(valid_with_file: DataFrame) -> DataFrame:
     """Per run day: the earliest transaction time of its file (late rows included) and the
     same time one day earlier. Partial aggregation keeps the shuffle to one row per day
@@ -142,18 +131,6 @@ def source_watermark_values(delta_by_source: dict[str, DataFrame], blacklist_new
     return out
 
 
-def union_append(existing: DataFrame, new: DataFrame, defaults: dict[str, Column] | None = None
-                 ) -> DataFrame:
-    """``INSERT ... SELECT`` into a filled table: new rows with defaults for omitted columns."""
-    if defaults:
-        new = new.withColumns(defaults)
-    return existing.unionByName(new.select(existing.columns))
-
-
-def literal_watermark(value: dt.datetime | None) -> Column:
-    return ts_literal(value) if value is not None else F.lit(None).cast("timestamp_ntz")
-
-
 __all__ = [
     "FACT_BLACKLIST_COLUMNS",
     "batch_run_ts",
@@ -161,13 +138,10 @@ __all__ = [
     "extract_incremental",
     "filter_new_blacklist",
     "initial_watermarks",
-    "parse_transactions",
     "quarantined_transactions",
     "source_watermark_values",
     "tag_transaction_rows",
-    "union_append",
     "valid_transactions",
     "watermark_advance",
     "watermark_read",
-    "with_change_time",
 ]

@@ -21,7 +21,6 @@ from cardwarden.operators.incremental import (
     tag_transaction_rows,
     valid_transactions,
 )
-from cardwarden.schemas import QUARANTINE_SCHEMA
 
 # Fields of a transaction line, in file order.
 TRANSACTION_FILE_FIELDS = ["trans_id", "transaction_date", "amount", "card_num", "oper_type",
@@ -81,7 +80,3 @@ def load_transaction_files(spark: SparkSession, paths: str | list[str],
     valid, bad = parse_transaction_files(spark, paths)
     bad.write.mode("overwrite").parquet(quarantine_path)
     return valid
-
-
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
