@@ -7,10 +7,12 @@ poor pivots for the whole collection. The join therefore places its pivots in tw
    a fixed order (rare ones first) breaks the ties. At similarity ``s`` a document differs from a
    linked one by at most ``(1 - s) * n`` of its ``n`` shingles, so it is copied into the regions
    of its first ``(1 - s) * n + 1`` shingles, and any two linked documents meet in one.
-2. Inside a region one document is the pivot. All others are compared with it first, and
-   those linked to it fall into one component. Only documents of different components then
-   join each other, within windows that the triangle inequality sets on their sizes, on the places
-   of the shared shingle and on the bits of a parity sketch.
+2. Inside a region one document is the pivot, another one in each region and in each of ``ROUNDS``
+   rounds. All others are compared with the nearest of their pivots, and linked ones fall into one
+   component. So a large group of near copies grows together in steps that cost one row for each
+   document and region. Only documents of different components then join each other, within
+   windows that the triangle inequality sets on their sizes, on the places of the shared shingle and
+   on the bits of a parity sketch.
 
 Copies with equal shingle sets are one node throughout.
 """
@@ -35,6 +37,8 @@ ORDER_SAMPLE = 5_000
 ORDER_SHINGLES = 200_000
 #: Ids or pairs up to this number are sent to every executor; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: How often each region takes a new pivot before the documents still apart join each other.
+ROUNDS = 2
 #: 64-bit words of the sketches of a shingle set: a coarse one for each region, a fine one for pairs.
 COARSE, FINE = 4, 16
 #: Sets with more shingles than a fine sketch has bits also have a wide one, of a bit or two for each.
@@ -128,20 +132,23 @@ def shingle_signatures(documents: DataFrame, words: int, percent: int) -> DataFr
                     "wide array<long>")
 
 
+def _apart_bits(a: Column, b: Column, words: int) -> Column:
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(words)), F.lit(0))
+
+
 def _close(percent: int, n: Column, a: Column, b: Column, words: int) -> Column:
     """Whether the sketches ``a`` and ``b`` differ in few enough bits for two sets of ``n`` shingles
     together. Linked sets differ in at most ``(1 - s) / (1 + s) * n``, and sketches in no more."""
-    apart = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(words)), F.lit(0))
-    return apart * (100 + percent) <= (100 - percent) * n
+    return _apart_bits(a, b, words) * (100 + percent) <= (100 - percent) * n
 
 
-def _may_link(percent: int, a: str, b: str) -> Column:
+def _may_link(percent: int, a: str, b: str, sketch: str, words: int) -> Column:
     """Whether two documents that share a shingle can be similar enough: by their sizes, by the
     shingles before the first shared one, which all differ, and by their sketches."""
     both = F.col(f"{a}.n") + F.col(f"{b}.n")
     return ((100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n"))
             & ((F.col(f"{a}.place") + F.col(f"{b}.place")) * (100 + percent) <= (100 - percent) * both)
-            & _close(percent, both, F.col(f"{a}.coarse"), F.col(f"{b}.coarse"), COARSE))
+            & _close(percent, both, F.col(f"{a}.{sketch}"), F.col(f"{b}.{sketch}"), words))
 
 
 def regions(sets: DataFrame) -> DataFrame:
@@ -189,42 +196,47 @@ def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, documents: Da
              .where(_close(percent, F.col("n_u") + F.col("n_v"), F.col("fine_u"), F.col("fine_v"), FINE))
              .select("u", "v", (F.col("n_u") + F.col("n_v")).alias("n"), "wide_u", "wide_v")
              .mapInArrow(near, "u long, v long").checkpoint())
-    # each text goes to the first document of its pairs, and only those two columns of hashes meet
-    ends = nodes.select("node", "doc_id")
-    hubs = pairs.select(F.col("u").alias("node")).distinct().join(ends, "node").checkpoint()
-    others = (pairs.groupBy(F.col("v").alias("node")).agg(F.collect_list("u").alias("partners"))
-              .join(ends, "node").checkpoint())
     few = pairs.count() <= BROADCAST_IDS
 
+    def sent(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if few else rows
+
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches):
             found = list(hashing.shingle_sets(_encoded(batch["text"]), words))
             same = [i for i, (s, n) in enumerate(zip(found, batch["node"].to_pylist(), strict=True))
                     if _node(s) == n]  # another text may carry the same doc_id
-            at = pa.array(same, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch["node"].take(at), batch["partners"].take(at), _lists([found[i] for i in same])],
-                ["node", "partners", "s"])
-
-    def shingles(wanted: DataFrame) -> DataFrame:
-        return (documents.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted, "doc_id")
-                .select("node", "partners", "text")
-                .mapInArrow(whole, "node long, partners array<long>, s array<long>"))
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in hashing.slices(batches):
-            good = []
-            for a, b in zip(batch["a"], batch["b"], strict=True):
-                x, y = a.values.to_numpy(), b.values.to_numpy()
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select(["u", "v"]).filter(pa.array(good, pa.bool_()))
-
-    first = (shingles(hubs.withColumn("partners", F.array().cast("array<long>")))
-             .select(F.col("node").alias("u"), F.col("s").alias("a")))
-    second = shingles(others).select(F.explode("partners").alias("u"), F.col("node").alias("v"),
-                                     F.col("s").alias("b"))
-    return second.join(first, "u").select("u", "v", "a", "b").mapInArrow(similar, "u long, v long")
+                [batch["node"].take(pa.array(same, pa.int64())), _lists([found[i] for i in same])], ["node", "s"])
+
+    def shingles(end: str) -> DataFrame:
+        wanted = pairs.select(F.col(end).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
+        return (documents.select("doc_id", "text").join(sent(wanted.checkpoint()), "doc_id")
+                .select("node", "text").mapInArrow(whole, "node long, s array<long>"))
+
+    # whole sets meet inside the JVM, which holds one pair at a time
+    first = shingles("u").select(F.col("node").alias("u"), F.col("s").alias("a"))
+    second = shingles("v").select(F.col("node").alias("v"), F.col("s").alias("b")).join(sent(pairs), "v")
+    shared = F.size(F.array_intersect("a", "b"))
+    return (second.join(first, "u")
+            .where((100 + percent) * shared >= percent * (F.size("a") + F.size("b"))).select("u", "v"))
+
+
+def _pivot_pairs(region: DataFrame, roots: DataFrame | None, turn: int, percent: int) -> DataFrame:
+    """``u, v``: each document ``v`` with the nearest pivot ``u`` among those of its regions that may
+    link with it and belong to another component. ``turn`` decides which documents are pivots."""
+    placed = (region.withColumn("root", F.col("node")) if roots is None else
+              region.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    placed = placed.withColumn("lot", F.xxhash64("node", "shingle", F.lit(turn)))
+    drawn = (placed.groupBy("shingle").agg(F.min("lot").alias("lot"), F.min("root").alias("lo"),
+                                           F.max("root").alias("hi"))
+             .where("lo <> hi").select("shingle", "lot"))
+    centre = placed.join(drawn, ["shingle", "lot"]).alias("a")
+    return (placed.alias("b").join(centre, F.col("a.shingle") == F.col("b.shingle"))
+            .where((F.col("a.root") != F.col("b.root")) & _may_link(percent, "a", "b", "coarse", COARSE))
+            .select(F.col("a.node").alias("u"), F.col("b.node").alias("v"),
+                    _apart_bits(F.col("a.coarse"), F.col("b.coarse"), COARSE).alias("apart"))
+            .groupBy("v").agg(F.min_by("u", F.col("apart")).alias("u")).select("u", "v").checkpoint())
 
 
 def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -259,37 +271,25 @@ def _components(documents: DataFrame, words: int, percent: int) -> DataFrame:
     regions(sets).write.parquet(path)
     region = spark.read.parquet(path)
 
-    pivots = (region.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-              .where("pivot <> last").select("shingle", F.col("pivot").alias("node")))
-    centre = region.join(pivots, ["shingle", "node"]).alias("a")
-    pairs = (region.alias("b").join(centre, F.col("a.shingle") == F.col("b.shingle"))
-             .where((F.col("a.node") < F.col("b.node")) & _may_link(percent, "a", "b"))
-             .groupBy(F.col("b.node").alias("v")).agg(F.min("a.node").alias("u"))  # one pivot is enough
-             .select("u", "v").checkpoint())
-    links = _verified(pairs, nodes, sets, documents, words, percent).checkpoint()
-    roots = connected_components(links)
-
-    placed = (region.join(roots, "node", "left")
-              .withColumn("root", F.coalesce("root", "node")))
-    mixed = (placed.groupBy("shingle").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
+    links, roots = None, None
+    for turn in range(ROUNDS):
+        found = _verified(_pivot_pairs(region, roots, turn, percent), nodes, sets, documents, words, percent)
+        links = (found if links is None else links.union(found)).checkpoint()
+        roots = connected_components(links).checkpoint()
+
+    known = (sets.select("node", "fine").join(roots, "node", "left")
+             .withColumn("root", F.coalesce("root", "node")))
+    placed = region.drop("coarse").join(known, "node")
+    mixed = (region.select("node", "shingle").join(known.select("node", "root"), "node")
+             .groupBy("shingle").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
              .where("lo <> hi").select("shingle"))
     placed = placed.join(mixed, "shingle", "left_semi")
     rest = (placed.alias("a").join(placed.alias("b"), "shingle")
             .where((F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
-                   & _may_link(percent, "a", "b"))
-            .select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
-            .join(pairs, ["u", "v"], "left_anti").checkpoint())
-    for every in (False, False, True):  # most groups grow together before all pairs are looked at
-        a = roots.select(F.col("node").alias("u"), F.col("root").alias("root_u"))
-        b = roots.select(F.col("node").alias("v"), F.col("root").alias("root_v"))
-        apart = (rest.join(a, "u", "left").join(b, "v", "left")
-                 .where(F.coalesce("root_u", "u") != F.coalesce("root_v", "v")).select("u", "v"))
-        if not every:
-            apart = apart.groupBy("v").agg(F.min("u").alias("u")).select("u", "v")
-        apart = apart.checkpoint()
-        links = links.union(_verified(apart, nodes, sets, documents, words, percent)).checkpoint()
-        roots = connected_components(links).checkpoint()
-        rest = rest.join(apart, ["u", "v"], "left_anti").checkpoint()
+                   & _may_link(percent, "a", "b", "fine", FINE))
+            .select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct().checkpoint())
+    links = links.union(_verified(rest, nodes, sets, documents, words, percent)).checkpoint()
+    roots = connected_components(links).checkpoint()
 
     named = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -61,6 +61,28 @@ def test_similar_documents_of_an_empty_table(documents):
     assert jaccard_join.jaccard_components(documents.limit(0)).count() == 0
 
 
+def test_a_large_group_of_near_copies(spark):
+    """Made-up copies of one text with few or many words changed: some link with many, some with none."""
+    rng, base = random.Random(4), words(8, 150)
+    texts = []
+    for i in range(400):
+        text = list(base)
+        for at in rng.sample(range(150), rng.choice([1, 2, 3, 6, 9])):
+            text[at] = f"{text[at]}{i}"
+        texts.append(text)
+    sets = [{tuple(t[i:i + 4]) for i in range(len(t) - 3)} for t in texts]
+    component = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b) and component[i] != component[j]:
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    assert 10 < len(set(component)) < 390
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = jaccard_join.jaccard_components(rows, 4, 85).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == component
+
+
 def test_long_documents_near_the_threshold(spark):
     """Made-up long texts with more and more words changed, and others that share half of their words."""
     base = words(5, 3000)
