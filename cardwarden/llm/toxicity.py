@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -224,12 +225,12 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon, score: str = "score")
     text = names[documents.columns.index("text")]
     kinds = ", ".join(f"{n} {kind}" for n, (_, kind) in zip(names, documents.dtypes, strict=True))
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch["score"] = [lexicon.score(t) if t else 0.0 for t in batch[text]]
-            yield batch
+            scores = [lexicon.score(t) if t else 0.0 for t in batch[text].to_pylist()]
+            yield batch.append_column("score", pa.array(scores, pa.float64()))
 
-    return flat.mapInPandas(add, f"{kinds}, score double").toDF(*documents.columns, score)
+    return flat.mapInArrow(add, f"{kinds}, score double").toDF(*documents.columns, score)
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:

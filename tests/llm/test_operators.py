@@ -251,6 +251,16 @@ def test_names_of_many_scripts_change_within_their_script(spark):
     assert surrogates.surrogate_collisions(rows, "key").count() == 0
 
 
+def test_toxicity_keeps_large_ids_and_late_times(spark):
+    rows = spark.sql("""SELECT * FROM VALUES (9007199254740993L, 'a snurf', TIMESTAMP '5999-01-01 00:00:00'),
+                        (NULL, NULL, NULL), (1L, '', TIMESTAMP '2024-01-01 00:00:00') AS t(doc_id, text, score)""")
+    lexicon = toxicity.Lexicon({"snurf": 0.8}, {}, set())  # an invented insult
+    found = toxicity.score_toxicity(rows, lexicon, "toxicity")
+    assert found.drop("toxicity").exceptAll(rows).isEmpty() and found.count() == 3
+    assert {r.doc_id: r.toxicity > 0 for r in found.select("doc_id", "toxicity").collect()} == {
+        9007199254740993: True, None: False, 1: False}
+
+
 def test_lexicon_catches_misspellings_and_spares_quotations():
     lexicon = toxicity.Lexicon({"blarghead": 0.9}, {"snurf": 0.8}, {"blurghead"})  # invented insults
     assert lexicon.score("you blarghed") == lexicon.score("you blargheadd") > 0.5
