@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.llm import bitmaps, hashing
+from cardwarden.llm import bitmaps, hashing, shuffles
 from cardwarden.plans import storage
 
 #: Bytes of a string that counts as repeated, and of the beginning of a suffix that is sampled by.
@@ -84,6 +84,12 @@ def _samples(batch: pa.RecordBatch) -> Iterator[tuple[int, _Sampled]]:
             yield first, _Sampled(some)
 
 
+def _once(values: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Where each of ``values`` stands first in its ``text``. What only one text repeats is of no interest."""
+    return np.unique(hashing.mix(values + text.astype(np.uint64) * np.uint64(hashing.PLACES)),
+                     return_index=True)[1]
+
+
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
@@ -101,16 +107,19 @@ def find_passages(documents: DataFrame) -> Passages:
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches):
             for _, found in _samples(batch):
-                yield pa.RecordBatch.from_arrays([_signed(found.heads)], ["head"])
+                heads = found.heads[_once(found.heads, found.text)]
+                yield pa.RecordBatch.from_arrays([_signed(heads)], ["head"])
 
     shared = bitmaps.repeated(documents.select("text").mapInArrow(heads, "head long"), "head", BITS)
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches):
             for first, found in _samples(batch):
-                some = bitmaps.marked(shared, found.heads)
+                around = found.surroundings()[0]
+                some = np.flatnonzero(bitmaps.marked(shared, found.heads))
+                some = some[_once(around[some], found.text[some])]
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(found.heads[some]), _signed(found.surroundings()[0][some]),
+                    [_signed(found.heads[some]), _signed(around[some]),
                      batch["doc_id"].take(pa.array(found.text[some] + first))], ["head", "around", "doc_id"])
 
     path = storage.scratch_folder(documents.sparkSession, "surroundings")
@@ -149,9 +158,8 @@ def repeated_strings(documents: DataFrame, passages: Broadcast) -> DataFrame:
                     start = np.concatenate((at, start[whole]))
                     end = np.concatenate((at + LENGTH, end[whole]))
                     keys = hashing.slice_hashes(found.sums, start, end)
-                    if again is not None:
-                        kept = bitmaps.marked(again, keys)
-                        suffix, start, end, keys = suffix[kept], start[kept], end[kept], keys[kept]
+                    kept = _once(keys, found.text[suffix]) if again is None else bitmaps.marked(again, keys)
+                    suffix, start, end, keys = suffix[kept], start[kept], end[kept], keys[kept]
                     rows = pa.array(found.text[suffix] + first)
                     yield pa.RecordBatch.from_arrays(
                         [_signed(keys), batch["doc_id"].take(rows), batch["tag"].take(rows),
@@ -181,11 +189,12 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("int").alias("tag"))
     named = rows.where("doc_id IS NOT NULL")
-    # one copy of the maps for each executor, whichever step reads them
-    passages = documents.sparkSession.sparkContext.broadcast(find_passages(named))
-    starts = (repeated_strings(named, passages).groupBy("doc_id", "tag")
-              .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")).checkpoint())
-    total = starts.agg(F.sum(F.size("starts"))).first()[0] or 0
+    with shuffles.freed(documents.sparkSession):
+        # one copy of the maps for each executor, whichever step reads them
+        passages = documents.sparkSession.sparkContext.broadcast(find_passages(named))
+        starts = (repeated_strings(named, passages).groupBy("doc_id", "tag")
+                  .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")).checkpoint())
+        total = starts.agg(F.sum(F.size("starts"))).first()[0] or 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches):
