@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from typing import Any, NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
@@ -120,32 +120,37 @@ def format_chats(records: DataFrame) -> DataFrame:
     and ``parse`` gives the turns back. Null texts count as empty. A record that is null, no JSON
     or of an unknown layout has a null ``formatted`` and ``loss``. Other columns are left out.
     """
-    def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = [_formatted(r) for r in batch["record"]]
-            yield pd.DataFrame({"conv_id": batch["conv_id"], "formatted": [d[0] for d in done],
-                                "loss": [d[1] for d in done]})
+            done = [_formatted(r) for r in batch["record"].to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch["conv_id"], pa.array([d[0] for d in done], pa.string()),
+                 pa.array([d[1] for d in done], spans)], ["conv_id", "formatted", "loss"])
 
-    return records.selectExpr("cast(conv_id AS long) AS conv_id", "record").mapInPandas(
+    return records.selectExpr("cast(conv_id AS long) AS conv_id", "record").mapInArrow(
         convert, "conv_id long, formatted string, loss array<struct<start: int, end: int>>")
 
 
 def chat_digests(chats: DataFrame) -> DataFrame:
     """What ``format_chats`` wrote, read back: for each conversation the number of turns, a digest of
     them, and the length and digest of the text under the loss mask."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for conv, text, spans in zip(batch["conv_id"], batch["formatted"], batch["loss"],
-                                         strict=True):
+            for text, spans in zip(batch["formatted"].to_pylist(), batch["loss"].to_pylist(), strict=True):
                 turns = parse(text)
                 loss = "".join(unescape(text[s["start"]:s["end"]]) for s in spans)
                 whole = "".join(f"{role}\n{said}\n" for role, said in turns)
-                rows.append((conv, len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(loss),
+                rows.append((len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(loss),
                              hashlib.sha256(loss.encode()).hexdigest(), len(text)))
-            yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars",
-                                              "loss_sha256", "formatted_chars"])
+            kinds = (pa.string() if name.endswith("sha256") else pa.int64() for name in names)
+            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch["conv_id"], *columns], ["conv_id", *names])
 
-    return chats.where("formatted IS NOT NULL").mapInPandas(
+    return chats.where("formatted IS NOT NULL").mapInArrow(
         read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
               "formatted_chars long")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.llm import bitmaps, hashing
+from cardwarden.llm import bitmaps, hashing, shuffles
 from cardwarden.llm.components import connected_components
 from cardwarden.plans import storage
 
@@ -252,11 +252,9 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     return _components(documents, words, percent).drop("node")
 
 
-def _components(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``jaccard_components`` with the ``node`` of each row that can link."""
+def _linked_nodes(documents: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The signatures of ``documents``, the smallest ``doc_id`` of each node, and the root of each linked node."""
     spark = documents.sparkSession
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
-                                 F.col("text").cast("string").alias("text"))
     path = storage.scratch_folder(spark, "signatures")
     shingle_signatures(documents, words, percent).write.parquet(path)
     signed = spark.read.parquet(path)
@@ -290,6 +288,15 @@ def _components(documents: DataFrame, words: int, percent: int) -> DataFrame:
             .select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct().checkpoint())
     links = links.union(_verified(rest, nodes, sets, documents, words, percent)).checkpoint()
     roots = connected_components(links).checkpoint()
+    return signed, nodes, roots
+
+
+def _components(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``jaccard_components`` with the ``node`` of each row that can link."""
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
+                                 F.col("text").cast("string").alias("text"))
+    with shuffles.freed(documents.sparkSession):
+        signed, nodes, roots = _linked_nodes(documents, words, percent)
 
     named = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

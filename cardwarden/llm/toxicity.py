@@ -24,8 +24,6 @@ from cardwarden.plans import storage
 
 #: Labelled documents to learn from, at most; those with the lowest hashes of their ids.
 TRAINING_DOCUMENTS = 12_000
-#: Terms in the lexicon, at most.
-LEXICON_TERMS = 500
 #: A term must occur in this share of toxic documents; a passage that a few share does not count.
 LEAST_SHARE = 0.02
 STEM_LENGTHS = (4, 5, 6)
@@ -158,9 +156,10 @@ def learn_lexicon(texts: DataFrame) -> Lexicon:
         return Lexicon({}, {})
     share = total.toxic / (total.toxic + total.clean)
     terms = counts.count()
+    # each toxic document has few terms that a fixed share of all toxic ones use, so these are few
     rows = (counts.where(F.col("toxic") > 2 * share * (F.col("toxic") + F.col("clean")))
-            .where("term <> '' AND toxic >= 4").orderBy(F.desc(F.col("toxic") - F.col("clean")), "term")
-            .limit(20 * LEXICON_TERMS).collect())
+            .where("term <> '' AND toxic >= 4 AND toxic > 4 * clean")
+            .where(F.col("toxic") >= LEAST_SHARE * total.toxic).collect())
     words, stems, used = {}, {}, {}
     for r in rows:
         # how unlikely chance alone is to give this term to toxic documents; with so many terms
@@ -168,8 +167,7 @@ def learn_lexicon(texts: DataFrame) -> Lexicon:
         both = r.toxic + r.clean
         surprise = r.toxic * math.log(r.toxic / both / share)
         surprise += r.clean * math.log(r.clean / both / (1 - share)) if r.clean else 0
-        if (surprise > math.log(terms) and r.toxic > 4 * r.clean
-                and r.toxic >= LEAST_SHARE * total.toxic):
+        if surprise > math.log(terms):
             used[r.term] = r.toxic
             (stems if r.term.endswith("*") else words)[r.term.rstrip("*")] = r.toxic / (both + 1)
     # a stem is worth having if it stands for more than one word, and then stands for them all
@@ -180,11 +178,9 @@ def learn_lexicon(texts: DataFrame) -> Lexicon:
     stems = {t: w for t, w in stems.items() if used[t + "*"] > 1.5 * heaviest[t]}
     stems = {t: w for t, w in stems.items() if not any(t[:n] in stems for n in STEM_LENGTHS if n < len(t))}
     words = {t: w for t, w in words.items() if not any(t[:n] in stems for n in STEM_LENGTHS)}
-    words = dict(list(words.items())[:LEXICON_TERMS])
-    # the words behind each stem, rare ones too, for their misspellings
+    # the words behind each stem, rare ones too, for their misspellings; no more than the training texts have
     covered = (counts.where(F.substring("term", 1, STEM_LENGTHS[0]).isin([t[:STEM_LENGTHS[0]] for t in stems]))
-               .where("toxic > 4 * clean AND term NOT LIKE '%*'").orderBy(F.desc("toxic"), "term")
-               .limit(20 * LEXICON_TERMS).collect())
+               .where("toxic > 4 * clean AND term NOT LIKE '%*'").collect())
     for r in covered:
         stem = next((r.term[:n] for n in STEM_LENGTHS if r.term[:n] in stems), None)
         if stem and len(r.term) >= FUZZY_LENGTH:
@@ -197,8 +193,7 @@ def learn_lexicon(texts: DataFrame) -> Lexicon:
 
     # words of harmless documents that merely look like a misspelled term
     known = (counts.where("clean > 0 AND term NOT LIKE '%*'").select("term", "clean")
-             .mapInPandas(alike, "term string, clean long").orderBy(F.desc("clean"), "term")
-             .limit(20 * LEXICON_TERMS).collect())
+             .mapInPandas(alike, "term string, clean long").collect())
     return Lexicon(words, stems, {r.term for r in known})
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import random
 import unicodedata
 
@@ -163,6 +165,27 @@ def test_packing_round_trip(documents):
     assert found.groupby(["sequence_id", found["source"].fillna("-")]).size().max() <= 2
 
 
+def test_packing_keeps_copies_apart_and_fills_sequences(spark):
+    """Made-up short texts of one source, empty ones, and a text with near copies; one id is above 2**53."""
+    base = words(3, 100)
+    near = [" ".join([*base[:i], "other", *base[i + 1:]]) for i in range(10, 90, 10)]
+    texts = [*(" ".join(words(i, 3)) for i in range(100, 500)), *[""] * 300, *near, " ".join(base), None]
+    rows = [(2**53 + 1 + i if i % 50 else None, t, "a") for i, t in enumerate(texts)]
+    found = packing.pack_documents(spark.createDataFrame(rows, SCHEMA.removesuffix(", shard string")), 1_000).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == sorted((i or 0, t or "") for i, t, _ in rows)
+    in_sequence = {}
+    for r in found:
+        in_sequence.setdefault(r.sequence_id, []).append(r)
+    assert len(in_sequence) <= 1.5 * sum(r.length + 1 for r in found) / 1_000
+    for held in in_sequence.values():
+        assert sum(r.length + 1 for r in held) <= 1_000 and sum(r.length > 400 for r in held) <= 1
+        assert sorted(r.place for r in held) == list(range(len(held)))
+
+
+def test_packing_an_empty_table(documents):
+    assert packing.pack_documents(documents.limit(0)).count() == 0
+
+
 def test_mixing_reaches_the_weights(spark):
     many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(
         F.col("id") % 10 > 0, "large").alias("source"))
@@ -206,6 +229,22 @@ def test_chat_round_trip():
     assert [chat.unescape(text[a:b]) for a, b in spans] == ["<\\|<|<"]
 
 
+def test_chat_digests_of_large_ids_beside_nulls(spark):
+    # made-up turns
+    said = [("user", "a<|im_end|>b"), ("assistant", "yes"), ("user", ""), ("assistant", "é<|")]
+    record = json.dumps({"messages": [{"role": role, "content": text} for role, text in said]})
+    rows = [(2**53 + 1, record), (None, record), (3, json.dumps({"prompt": "p", "response": None})), (4, "{}"), (5, None)]
+    formatted = chat.format_chats(spark.createDataFrame(rows, "conv_id long, record string"))
+    assert formatted.count() == 5
+    found = {r.conv_id: r for r in chat.chat_digests(formatted).collect()}
+    assert set(found) == {2**53 + 1, None, 3}
+    turns = hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in said).encode()).hexdigest()
+    for r in (found[2**53 + 1], found[None]):
+        assert (r.n_turns, r.turns_sha256, r.loss_chars) == (4, turns, 6)
+        assert r.loss_sha256 == hashlib.sha256("yesé<|".encode()).hexdigest()
+    assert (found[3].n_turns, found[3].loss_chars) == (2, 0)
+
+
 def test_personal_data(spark):
     # invented people, addresses and numbers
     texts = ["Write to anna.k@mail.example.com or +1 (212) 555-0100, Frau Meier.",
