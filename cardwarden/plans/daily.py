@@ -209,7 +209,7 @@ class DailyLoad:
                         1 if stop_after is not None else self.parallel_writes)
 
         run = Run(day, attempt, run_ts, tables, inputs, basis, files)
-        staged = source_watermark_values(deltas, new_blacklist, valid)
+        staged = source_watermark_values(deltas, new_blacklist, State(self.spark, [run]).facts())
         # The five new watermark values are computed while the report is written; the
         # watermark table itself is written last, from those values.
         with ThreadPoolExecutor(max_workers=1) as pool:
@@ -275,6 +275,7 @@ class DailyLoad:
         loader = self
         if any(d >= first for d in committed):
             loader = replace_warehouse(self, Draft(self.warehouse))
+        self.sources.set_apart(sorted(outdated | {d for d in committed if d > first}))
         for d in sorted(outdated | {d for d in committed if d > first}):
             if d not in outdated and not behind:
                 continue

@@ -33,6 +33,8 @@ _DAY = re.compile(r"^(?:transactions|terminals|passport_blacklist)_(\d{8})\.(?:c
 class DroppedFiles(BankSources):
     """Reads the files in ``landing`` and, for days that ``warehouse`` has loaded, those in ``archive``."""
 
+    TABLES = SNAPSHOTS
+
     def __init__(self, spark: SparkSession, root: str, landing: str, archive: str, warehouse: Warehouse):
         super().__init__(spark, root)
         self.landing, self.archive = landing.rstrip("/"), archive.rstrip("/")

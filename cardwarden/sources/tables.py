@@ -8,7 +8,7 @@ rows of the daily dropped files, each tagged with the ``file_name`` that carried
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +25,16 @@ SNAPSHOTS = tuple(s.source_table for s in SOURCE_DIMENSIONS)
 class BankSources:
     """Reads the six input tables stored as ``<root>/<name>.parquet``."""
 
+    #: The tables that hold the rows of many days.
+    TABLES = tuple(SOURCE_SCHEMAS)
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._signature = ""
         self._tables: dict[str, DataFrame] = {}
+        self._days: list[dt.date] | None = None
+        self._apart: dict[dt.date, dict[str, DataFrame]] = {}
         self._seen = ""
         self._prints: dict[dt.date, dict[str, str]] = {}
 
@@ -41,14 +46,37 @@ class BankSources:
                                             for f in SOURCE_SCHEMAS[name].fields])
         return self._tables[name]
 
+    def set_apart(self, days: Iterable[dt.date]) -> None:
+        """Copy the rows of ``days``, apart by day, into the working folder. Loading many days then takes one
+        pass over the tables, not several for each day."""
+        self.signature()
+        new = [d for d in days if d not in self._apart]
+        if len(new) < 2:
+            return
+        folder, found = storage.scratch_folder(self.spark, "days"), {}
+        for name in self.TABLES:
+            df, part = self.table(name), "snap_dt" if name in SNAPSHOTS else "file_name"
+            if part == "snap_dt":
+                wanted = F.col(part).isin(new)
+            else:  # days are read from the few names of files, not from every row
+                names = df.select(part).distinct().where(file_day().isin(new)).collect()
+                wanted = F.col(part).isin([r[0] for r in names])
+            df.where(wanted).write.partitionBy(part).parquet(f"{folder}/{name}")
+            found[name] = self.spark.read.schema(df.schema).parquet(f"{folder}/{name}").select(df.columns)
+        self._apart |= dict.fromkeys(new, found)
+
+    def _table_with(self, name: str, day: dt.date) -> DataFrame:
+        """A table with all rows of ``day``: those set apart, or else the whole."""
+        return self._apart.get(day, {}).get(name, self.table(name))
+
     def snapshot(self, spec: DimensionSpec, day: dt.date) -> DataFrame:
         """One run day's snapshot of a source table, without ``snap_dt``."""
-        df = self.table(spec.source_table)
+        df = self._table_with(spec.source_table, day)
         return df.where(F.col("snap_dt") == date_literal(day)).drop("snap_dt")
 
     def drop_rows(self, table: str, day: dt.date) -> DataFrame:
         """The rows of the file of ``table`` stamped with ``day``, in their stored form."""
-        return self.table(table).where(file_of_day(day))
+        return self._table_with(table, day).where(file_of_day(day))
 
     def transactions(self, day: dt.date) -> DataFrame:
         return self.drop_rows("transaction_drops", day)
@@ -66,16 +94,18 @@ class BankSources:
     def run_days(self) -> list[dt.date]:
         """Run days in order: the days stamped on the dropped transaction files."""
         self.signature()
-        days = (self.table("transaction_drops")
-                .select(file_day().alias("d")).where(F.col("d").isNotNull())
-                .distinct().orderBy("d").collect())
-        return [r["d"] for r in days]
+        if self._days is None:
+            days = (self.table("transaction_drops").select("file_name").distinct()
+                    .select(file_day().alias("d")).where(F.col("d").isNotNull())
+                    .distinct().orderBy("d").collect())
+            self._days = [r["d"] for r in days]
+        return list(self._days)
 
     def signature(self) -> str:
         """Changes when a file of the tables does."""
         now = storage.signature(self.spark, [f"{self.root}/{name}.parquet" for name in SOURCE_SCHEMAS])
         if now != self._signature:
-            self._tables, self._signature = {}, now
+            self._tables, self._days, self._apart, self._signature = {}, None, {}, now
         return now
 
     def _fingerprints(self, tables: tuple[str, ...], day: dt.date | None = None) -> dict[dt.date, dict[str, str]]:
@@ -84,12 +114,14 @@ class BankSources:
         parts = []
         for name in tables:
             df = self.table(name)
-            of = F.col("snap_dt") if name in SNAPSHOTS else file_day()
+            key, of = ("snap_dt", F.col("snap_dt")) if name in SNAPSHOTS else ("file_name", file_day())
             if day is not None:
                 df = df.where(of == date_literal(day))
-            parts.append(df.groupBy(of.alias("day")).agg(
-                F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).alias("print"))
-                .select(F.lit(name).alias("name"), "day", "print"))
+            # days are read from the few names of files, not from every row
+            sums = df.groupBy(key).agg(F.count("*").alias("n"),
+                                       F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("hashes"))
+            parts.append(sums.groupBy(of.alias("day")).agg(F.concat_ws(":", F.sum("n"), F.sum("hashes")).alias("print"))
+                         .select(F.lit(name).alias("name"), "day", "print"))
         found: dict[dt.date, dict[str, str]] = {}
         union = parts[0]
         for part in parts[1:]:

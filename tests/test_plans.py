@@ -4,6 +4,7 @@ two inputs is formed, and no Python runs outside the workbook decoder."""
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
 
@@ -11,7 +12,7 @@ from cardwarden.operators.enrich import enrich_as_of
 from cardwarden.operators.history import LEGACY, PRESETS
 from cardwarden.plans import jobs
 from cardwarden.plans.daily import build_report
-from cardwarden.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS
+from cardwarden.schemas import ACCOUNTS, CARDS, CLIENTS, SOURCE_DIMENSIONS, SOURCE_SCHEMAS, TERMINALS
 from cardwarden.sources.tables import BankSources
 
 
@@ -66,3 +67,23 @@ def test_as_of_join_shuffles_the_facts_twice_at_most(spark, tables_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     exchanges = [step for step in plan.split("\n\n") if re.match(r"\s*\(\d+\) Exchange\n", step)]
     assert 1 <= sum("oper_result" in step for step in exchanges) <= 2
+
+
+def test_a_load_of_many_days_reads_each_day_apart(spark, tmp_path):
+    """Days set apart have the rows that they had, and a day's scan leaves the others out. The rows are made up."""
+    days = [dt.date(2024, 3, d) for d in (1, 2, 3)]
+    names = [f"{d:transactions_%Y%m%d.csv}" for d in days] + ["notes.txt"]
+    for name, schema in SOURCE_SCHEMAS.items():
+        rows = [tuple({"file_name": names[i % 4], "snap_dt": days[i % 3]}.get(f.name) for f in schema) for i in range(24)]
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    sources = BankSources(spark, str(tmp_path))
+
+    def parts(day):
+        return [sources.transactions(day), sources.terminals(day), sources.blacklist(day),
+                *(sources.snapshot(s, day) for s in SOURCE_DIMENSIONS)]
+
+    before = [[(df.columns, sorted(df.collect(), key=str)) for df in parts(d)] for d in days]
+    sources.set_apart(days[:2])
+    assert [[(df.columns, sorted(df.collect(), key=str)) for df in parts(d)] for d in days] == before
+    assert all("PartitionFilters: [isnotnull(" in plan_of(df) for df in parts(days[0]))
+    assert all("PartitionFilters: [isnotnull(" not in plan_of(df) for df in parts(days[2]))
