@@ -9,6 +9,7 @@ import unicodedata
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,7 +113,7 @@ def test_long_documents_near_the_threshold(spark):
 
 @pytest.mark.parametrize("bits", [passage_dedup.BITS, 64])
 def test_repeated_passages(documents, bits, monkeypatch):
-    monkeypatch.setattr(passage_dedup, "BITS", bits)  # with 64, most later copies are marked as owners
+    monkeypatch.setattr(passage_dedup, "BITS", bits)  # with 64, most beginnings are taken for equal
     rows = documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     texts = {r.doc_id: (r.text or "").encode() for r in rows.collect()}
     seen: set[bytes] = set()
@@ -126,6 +127,26 @@ def test_repeated_passages(documents, bits, monkeypatch):
         seen |= set(strings)
 
 
+def test_repeated_passages_disk(spark, monkeypatch):
+    """However badly beginnings are told apart, what is shuffled stays in proportion to the texts."""
+    plain, sent = type(spark.range(1)).mapInArrow, []
+
+    def measured(rows, func, schema):
+        def sizes(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([sum(b.nbytes for b in func(batches))])], ["size"])
+
+        sent.append(plain(rows, sizes, "size long").agg(F.sum("size")).first()[0])
+        return plain(rows, func, schema)
+
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", measured)
+    monkeypatch.setattr(passage_dedup, "BITS", 64)
+    phrases = [" ".join(words(i, 6)) for i in range(100)]  # too short to go, with other words around them in each text
+    texts = [" ".join(f"{p} {' '.join(words(1000 * n + i, 5))}" for i, p in enumerate(phrases, 100)) for n in range(1, 41)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert passage_dedup.remove_repeated_passages(rows).agg(F.sum("n_removed")).first()[0] == 0
+    assert sum(sent[:-1]) < 10 * sum(map(len, texts))  # the last one is the result
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(5)
     rows = [(i, [float(x) for x in rng.normal(size=8)], i % 2) for i in range(40)]
