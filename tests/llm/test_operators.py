@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cardwarden.llm import (
     chat,
     embedding_dedup,
@@ -291,6 +292,15 @@ def test_a_cluster_without_a_set_key_draws_one():
     assert queries.surrogate_key(session("yarn", **{queries.KEY_SETTING: "made up"})) == "made up"
 
 
+def test_the_pipeline_replaces_personal_data_on_a_cluster_without_a_key(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://host:7077")
+    text = "Write to mary.jones@example.com today."  # made up for this test
+    rows = spark.createDataFrame([(1, text, len(text)), (2, None, None)], "doc_id long, text string, n_chars int")
+    new = corpus_pipeline.replace_personal_data(spark, rows, "").orderBy("doc_id").collect()
+    assert new[0].text.startswith("Write to ") and "mary.jones" not in new[0].text
+    assert new[0].n_chars == len(new[0].text) and new[1].text is None
+
+
 def test_mentions_of_one_entity_stay_linked(spark):
     # invented people, numbers and secrets
     texts = ["Mr John Smith came. Smith said so, and SMITH-John left the smithy to Smithers.",
