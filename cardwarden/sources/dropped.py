@@ -39,6 +39,7 @@ class DroppedFiles(BankSources):
         super().__init__(spark, root)
         self.landing, self.archive = landing.rstrip("/"), archive.rstrip("/")
         self.warehouse = warehouse
+        self._decoded: dict[tuple[str, int, int], str] = {}
 
     def _waiting(self) -> dict[dt.date, list[storage.StoredFile]]:
         found: dict[dt.date, list[storage.StoredFile]] = {}
@@ -67,11 +68,17 @@ class DroppedFiles(BankSources):
         return csv_files.tag_lines(lines.withColumn("file_name", F.lit(found.name)))
 
     def _workbook(self, table: str, day: dt.date, schema) -> DataFrame:
+        """The rows of a day's workbook. It is decoded once, by one task, and every step of a load reads the result."""
         found = self._file(table, day)
         if found is None:
             return self.table(table).limit(0)
-        content = self.spark.read.format("binaryFile").load(found.path)
-        return workbook.decode_workbooks(content, schema).withColumn("file_name", F.lit(found.name))
+        key = found.name, found.length, found.modified
+        if key not in self._decoded:
+            folder = storage.scratch_folder(self.spark, "workbook")
+            content = self.spark.read.format("binaryFile").load(found.path)
+            workbook.decode_workbooks(content, schema).drop("file_name").write.parquet(folder)
+            self._decoded[key] = folder
+        return self.spark.read.schema(schema).parquet(self._decoded[key]).withColumn("file_name", F.lit(found.name))
 
     def terminals(self, day: dt.date) -> DataFrame:
         return self._workbook("terminal_drops", day, workbook.TERMINAL_WORKBOOK_SCHEMA)

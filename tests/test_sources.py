@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import shutil
+import tracemalloc
 import zipfile
 from decimal import Decimal
 from pathlib import Path
@@ -111,6 +112,22 @@ def test_workbook_decoding(spark, tmp_path):
         ("P00001", "POS", "Город ", "ул. Садовая, д. 1  ", "terminals_20240301.xlsx")]
 
 
+def test_large_workbook_is_not_held_as_parsed_xml():
+    """Rows made up for the test, whose parsed elements would take tens of megabytes."""
+    count = 20_000
+    rows = "".join(f'<row r="{i}">{_cell(f"A{i}", i - 1, "s")}</row>' for i in range(1, count + 1))
+    content = tiny_workbook(rows, [f"P{i:05d}" for i in range(count)])
+    tracemalloc.start()
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(content))
+        found = workbook.sheet_rows(zf, workbook.first_sheet_path(zf), workbook.shared_strings(zf))
+        assert all(row == [f"P{i:05d}"] for i, row in enumerate(found))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < len(content) + 1_000_000
+
+
 def test_blacklist_workbook_dates(spark, tmp_path):
     rows = ('<row r="1">' + _cell("A1", "date", "inline") + _cell("B1", "passport", "inline")
             + "</row>"
