@@ -49,23 +49,21 @@ def blacklist_facts(new_rows: DataFrame) -> DataFrame:
 
 
 def _invalid_reason() -> Column:
-    td, amount = F.col("transaction_date"), F.col("amount")
-    return (F.when(td.isNull(), F.lit("transaction_date is missing"))
-            .when(parse_trans_date(td).isNull(), F.lit("transaction_date does not parse"))
-            .when(~amount_is_wellformed(amount), F.lit("amount is malformed"))
-            .when(amount.isNotNull() & parse_amount(amount).isNull(),
-                  F.lit("amount is out of range")))
+    """Why a row is invalid, judged by what ``trans_date`` and ``amt`` were parsed to."""
+    amount = F.col("amount")
+    return (F.when(F.col("transaction_date").isNull(), F.lit("transaction_date is missing"))
+            .when(F.col("trans_date").isNull(), F.lit("transaction_date does not parse"))
+            .when(amount.isNotNull() & F.col("amt").isNull(),
+                  F.when(amount_is_wellformed(amount), F.lit("amount is out of range"))
+                  .otherwise(F.lit("amount is malformed"))))
 
 
 def tag_transaction_rows(raw: DataFrame) -> DataFrame:
     """Parse dropped transaction rows once, keeping both the typed values and a reason
     (NULL for a valid row)."""
-    return raw.select(
-        "*",
-        parse_trans_date("transaction_date").alias("trans_date"),
-        parse_amount("amount").alias("amt"),
-        _invalid_reason().alias("reason"),
-    )
+    parsed = raw.select("*", parse_trans_date("transaction_date").alias("trans_date"),
+                        parse_amount("amount").alias("amt"))
+    return parsed.select("*", _invalid_reason().alias("reason"))
 
 
 def valid_transactions(tagged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

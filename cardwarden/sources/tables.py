@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ class BankSources:
         self.root = root.rstrip("/")
         self._signature = ""
         self._tables: dict[str, DataFrame] = {}
-        self._days: list[dt.date] | None = None
+        self._files: dict[str, dict[str, dt.date | None]] = {}
         self._apart: dict[dt.date, dict[str, DataFrame]] = {}
         self._seen = ""
         self._prints: dict[dt.date, dict[str, str]] = {}
@@ -46,23 +48,33 @@ class BankSources:
                                             for f in SOURCE_SCHEMAS[name].fields])
         return self._tables[name]
 
+    def file_days(self, name: str) -> dict[str, dt.date | None]:
+        """The dropped files whose rows a table holds, each with the day in its name. Days are taken from the
+        distinct names: a condition on the day would be tested on every row."""
+        if name not in self._files:
+            names = self.table(name).select("file_name").distinct()
+            self._files[name] = dict(map(tuple, names.select("file_name", file_day()).collect()))
+        return self._files[name]
+
     def set_apart(self, days: Iterable[dt.date]) -> None:
-        """Copy the rows of ``days``, apart by day, into the working folder. Loading many days then takes one
-        pass over the tables, not several for each day."""
+        """Copy the rows of ``days``, apart by day, into the working folder, transactions as parsed. Loading many
+        days then takes one pass over the tables, not several for each day."""
         self.signature()
         new = [d for d in days if d not in self._apart]
         if len(new) < 2:
             return
-        folder, found = storage.scratch_folder(self.spark, "days"), {}
-        for name in self.TABLES:
+        folder = storage.scratch_folder(self.spark, "days")
+
+        def copy(name: str) -> DataFrame:
             df, part = self.table(name), "snap_dt" if name in SNAPSHOTS else "file_name"
-            if part == "snap_dt":
-                wanted = F.col(part).isin(new)
-            else:  # days are read from the few names of files, not from every row
-                names = df.select(part).distinct().where(file_day().isin(new)).collect()
-                wanted = F.col(part).isin([r[0] for r in names])
-            df.where(wanted).write.partitionBy(part).parquet(f"{folder}/{name}")
-            found[name] = self.spark.read.schema(df.schema).parquet(f"{folder}/{name}").select(df.columns)
+            wanted = new if part == "snap_dt" else [f for f, day in self.file_days(name).items() if day in new]
+            if name == "transaction_drops":
+                df = tag_transaction_rows(df)
+            df.where(F.col(part).isin(wanted)).write.partitionBy(part).parquet(f"{folder}/{name}")
+            return self.spark.read.schema(df.schema).parquet(f"{folder}/{name}").select(df.columns)
+
+        with ThreadPoolExecutor(max_workers=len(self.TABLES)) as pool:
+            found = dict(zip(self.TABLES, pool.map(copy, self.TABLES)))
         self._apart |= dict.fromkeys(new, found)
 
     def _table_with(self, name: str, day: dt.date) -> DataFrame:
@@ -76,13 +88,15 @@ class BankSources:
 
     def drop_rows(self, table: str, day: dt.date) -> DataFrame:
         """The rows of the file of ``table`` stamped with ``day``, in their stored form."""
-        return self._table_with(table, day).where(file_of_day(day))
+        return self._table_with(table, day).where(file_of_day(day)).select(self.table(table).columns)
 
     def transactions(self, day: dt.date) -> DataFrame:
         return self.drop_rows("transaction_drops", day)
 
     def tagged_transactions(self, day: dt.date) -> DataFrame:
         """The day's transaction rows, parsed, each with the reason why it is invalid or NULL."""
+        if day in self._apart and "transaction_drops" in self._apart[day]:
+            return self._apart[day]["transaction_drops"].where(file_of_day(day))
         return tag_transaction_rows(self.transactions(day))
 
     def terminals(self, day: dt.date) -> DataFrame:
@@ -94,18 +108,13 @@ class BankSources:
     def run_days(self) -> list[dt.date]:
         """Run days in order: the days stamped on the dropped transaction files."""
         self.signature()
-        if self._days is None:
-            days = (self.table("transaction_drops").select("file_name").distinct()
-                    .select(file_day().alias("d")).where(F.col("d").isNotNull())
-                    .distinct().orderBy("d").collect())
-            self._days = [r["d"] for r in days]
-        return list(self._days)
+        return sorted({day for day in self.file_days("transaction_drops").values() if day is not None})
 
     def signature(self) -> str:
         """Changes when a file of the tables does."""
         now = storage.signature(self.spark, [f"{self.root}/{name}.parquet" for name in SOURCE_SCHEMAS])
         if now != self._signature:
-            self._tables, self._days, self._apart, self._signature = {}, None, {}, now
+            self._tables, self._files, self._apart, self._signature = {}, {}, {}, now
         return now
 
     def _fingerprints(self, tables: tuple[str, ...], day: dt.date | None = None) -> dict[dt.date, dict[str, str]]:
@@ -117,17 +126,18 @@ class BankSources:
             key, of = ("snap_dt", F.col("snap_dt")) if name in SNAPSHOTS else ("file_name", file_day())
             if day is not None:
                 df = df.where(of == date_literal(day))
-            # days are read from the few names of files, not from every row
             sums = df.groupBy(key).agg(F.count("*").alias("n"),
                                        F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("hashes"))
-            parts.append(sums.groupBy(of.alias("day")).agg(F.concat_ws(":", F.sum("n"), F.sum("hashes")).alias("print"))
-                         .select(F.lit(name).alias("name"), "day", "print"))
+            parts.append(sums.select(F.lit(name).alias("name"), of.alias("day"), "n", "hashes"))
+        totals: dict[tuple[dt.date, str], tuple[int, int]] = {}
+        # One row for each table and file or snapshot day. A condition on the day would be tested on every row.
+        for name, of_day, n, hashes in reduce(DataFrame.union, parts).collect():
+            if of_day is not None:
+                before = totals.get((of_day, name), (0, 0))
+                totals[of_day, name] = before[0] + n, before[1] + int(hashes)
         found: dict[dt.date, dict[str, str]] = {}
-        union = parts[0]
-        for part in parts[1:]:
-            union = union.union(part)
-        for r in union.where("day IS NOT NULL").collect():  # one row for each table and day
-            found.setdefault(r["day"], {})[r["name"]] = r["print"]
+        for (of_day, name), (n, hashes) in totals.items():
+            found.setdefault(of_day, {})[name] = f"{n}:{hashes}"
         return found
 
     def fingerprint(self, day: dt.date) -> dict[str, str]:

@@ -87,3 +87,15 @@ def test_a_load_of_many_days_reads_each_day_apart(spark, tmp_path):
     assert [[(df.columns, sorted(df.collect(), key=str)) for df in parts(d)] for d in days] == before
     assert all("PartitionFilters: [isnotnull(" in plan_of(df) for df in parts(days[0]))
     assert all("PartitionFilters: [isnotnull(" not in plan_of(df) for df in parts(days[2]))
+
+
+def test_days_set_apart_are_parsed_once(spark, tables_dir):
+    """The run time, the facts and the quarantine of a day all read what was parsed for many days together."""
+    sources = BankSources(spark, tables_dir)
+    days = sources.run_days()[:2]
+    before = [sorted(map(repr, sources.tagged_transactions(day).collect())) for day in days]
+    assert "RLIKE" in plan_of(sources.tagged_transactions(days[0])).upper()
+    sources.set_apart(days)
+    assert "RLIKE" not in plan_of(sources.tagged_transactions(days[0])).upper()
+    assert [sorted(map(repr, sources.tagged_transactions(day).collect())) for day in days] == before
+    assert sources.transactions(days[0]).columns == sources.table("transaction_drops").columns
