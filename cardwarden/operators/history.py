@@ -1,8 +1,8 @@
 """Type-2 dimension history: one row per version of a key, with deletions as tombstones.
 
 Every function is a pure DataFrame transformation over a history with the columns of
-``DimensionSpec.history_schema``. A day's load for cards, accounts and clients runs
-``close_superseded`` → ``version_rows`` → ``tombstones`` → ``close_deleted``
+``DimensionSpec.history_schema``. A day's load for cards, accounts and clients does the work of
+``close_superseded``, ``version_rows``, ``tombstones`` and ``close_deleted`` in one pass over the history
 (``apply_source_day``). Terminals arrive as full snapshots and use
 ``apply_terminal_snapshot``.
 
@@ -138,17 +138,30 @@ def apply_source_day(hist: DataFrame, snapshot: DataFrame, delta: DataFrame,
     """One day's history update for a watermark-tracked source (cards, accounts, clients).
 
     ``snapshot`` is the day's full source snapshot (for deletion detection) and ``delta``
-    its rows changed since the watermark.
+    its rows changed since the watermark. The history is read and shuffled once.
     """
     closed = close_superseded(hist, delta, spec)
-    versions = version_rows(delta, spec)
-    gone = vanished_current_rows(closed, snapshot_keys(snapshot, spec), spec)
-    keys = gone.select(spec.key).distinct()
-    stones = tombstones(gone, run_ts)
+    seen = snapshot_keys(snapshot, spec).distinct().withColumn("_seen", F.lit(True))
+    current = is_open() & (F.col("deleted_flg") == 0)
+    marked = closed.join(seen, spec.key, "left").withColumn("_gone", current & F.col("_seen").isNull())
+    ended = F.col("_gone")
     if preset == LEGACY:
-        return close_deleted(closed.unionByName(versions).unionByName(stones), keys, spec, run_ts)
-    return close_deleted(closed, keys, spec, run_ts, current_only=True) \
-        .unionByName(versions).unionByName(stones)
+        ended = F.max("_gone").over(Window.partitionBy(spec.key))
+    ended = ended & F.col(spec.key).isNotNull()
+    end = shift_days(ts_literal(run_ts), -1)
+    kept = [c for c in spec.history_columns if c not in ("effective_from", "effective_to", "deleted_flg")]
+
+    def row(start: Column, stop: Column, flag: Column) -> Column:
+        return F.struct(*kept, start.alias("effective_from"), stop.alias("effective_to"),
+                        flag.cast("int").alias("deleted_flg"))
+
+    stored = row(F.col("effective_from"), F.when(F.col("_ended"), end).otherwise(F.col("effective_to")),
+                 F.col("deleted_flg"))
+    stone_end = F.when(F.col("_ended"), end).otherwise(_open()) if preset == LEGACY else _open()
+    stone = row(ts_literal(run_ts), stone_end, F.lit(1))
+    rows = F.when(F.col("_gone"), F.array(stored, stone)).otherwise(F.array(stored))
+    return (marked.withColumn("_ended", ended).select(F.explode(rows).alias("_row")).select("_row.*")
+            .select(spec.history_columns).unionByName(version_rows(delta, spec)))
 
 
 def new_key_rows(rows: DataFrame, hist: DataFrame, spec: DimensionSpec) -> DataFrame:

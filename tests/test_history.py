@@ -3,7 +3,9 @@ built in the test (names, numbers and dates are made up)."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -144,3 +146,26 @@ def test_parsing_amounts_and_times(spark):
                     parse_trans_date("transaction_date").alias("t")).collect()
     assert [r["a"] for r in out] == [Decimal("1046.40"), Decimal("500.00"), None, None]
     assert [r["t"] for r in out] == [T(2024, 3, 1, 10), None, None, T(2024, 3, 1, 23, 59, 59)]
+
+
+def test_a_day_reads_the_history_once_and_equals_its_single_steps(spark, tmp_path):
+    end, old = OPEN_END, T(2023, 12, 1)
+    rows = [("K1", old, end, 0), ("K2", old, end, 0), ("K2", T(2023, 12, 5), end, 0), ("K2", T(2023, 11, 1), old, 0),
+            ("K3", old, end, 1), ("K4", old, T(2023, 12, 9), 0), ("K5", old, end, 0), (None, old, end, 0)]
+    spark.createDataFrame([(k, "Petrov", "Petr", None, D(1970, 1, 1), "1111 222222", None, "+7 1", *rest)
+                           for k, *rest in rows], CLIENTS.history_schema).write.parquet(f"{tmp_path}/history")
+    hist = spark.read.schema(CLIENTS.history_schema).parquet(f"{tmp_path}/history")
+    snap = snapshot(spark, [("K1", "+7 9", old, T(2024, 1, 15)), ("K5", "+7 1", old, None), ("K6", "+7 6", T(2024, 1, 15), None)])
+    delta, run_ts = extract_incremental(snap, T(2024, 1, 1)), T(2024, 1, 16)
+    closed, new = H.close_superseded(hist, delta, CLIENTS), H.version_rows(delta, CLIENTS)
+    gone = H.vanished_current_rows(closed, H.snapshot_keys(snap, CLIENTS), CLIENTS)
+    keys, stones = gone.select("client_id").distinct(), H.tombstones(gone, run_ts)
+    expected = {
+        H.LEGACY: H.close_deleted(closed.union(new).union(stones), keys, CLIENTS, run_ts),
+        H.CORRECTED: H.close_deleted(closed, keys, CLIENTS, run_ts, current_only=True).union(new).union(stones)}
+    for preset, steps in expected.items():
+        day = H.apply_source_day(hist, snap, delta, CLIENTS, run_ts, preset)
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            day.explain()
+        assert plan.getvalue().count("FileScan parquet") == 1, preset
+        assert sorted(map(repr, day.collect())) == sorted(map(repr, steps.collect())), preset
